@@ -140,6 +140,14 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType, columns
         raise ValueError(f"schema of {path} does not match the declaration: " + "; ".join(bad))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a single file rather than a folder of files (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -170,6 +178,9 @@ def read_table(
         reader = spark.readStream.schema(declared)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        if is_file(spark, path):
+            # A file stream watches a folder: watch the table's folder for this file name.
+            return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
         return reader.parquet(path)
     return spark.read.schema(declared).parquet(path)
 
