@@ -77,6 +77,32 @@ def kind(v: Column | str) -> Column:
     )
 
 
+def kind_from_schema(s: Column) -> Column:
+    """JSON type from a ``schema_of_variant`` text (see :func:`kind`)."""
+    return (
+        F.when(s.isNull(), F.lit(None).cast("string"))
+        .when(s.startswith("OBJECT"), F.lit("object"))
+        .when(s.startswith("ARRAY"), F.lit("array"))
+        .when(s == "STRING", F.lit("string"))
+        .when(s == "BOOLEAN", F.lit("boolean"))
+        .when(s == "VOID", F.lit("null"))
+        .otherwise(F.lit("number"))
+    )
+
+
+def kind_from_text(text: Column | str) -> Column:
+    """JSON type of a text already known to hold one valid JSON value: its first non-blank character."""
+    first = F.regexp_extract(_c(text), r"^[ \t\n\r]*(.)", 1)
+    return (
+        F.when(first == "{", F.lit("object"))
+        .when(first == "[", F.lit("array"))
+        .when(first == '"', F.lit("string"))
+        .when(first.isin("t", "f"), F.lit("boolean"))
+        .when(first == "n", F.lit("null"))
+        .otherwise(F.lit("number"))
+    )
+
+
 def key_path(key: str) -> str:
     """VARIANT path for one object key, quoted so dots and brackets are literal."""
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")

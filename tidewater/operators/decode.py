@@ -20,14 +20,21 @@ from tidewater.functions import time as TM
 
 
 def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
-    """Add ``value`` (VARIANT or NULL), ``reason`` (bad_utf8, bad_json or NULL) and ``kind``."""
+    """Add ``value`` (VARIANT or NULL), ``reason`` (bad_utf8, bad_json or NULL) and ``kind``.
+
+    The parse runs inside a one-row generator: filters on ``kind`` or ``reason``
+    cannot be pushed below a generator, so the optimizer never copies the parse
+    into them and each payload is parsed exactly once.
+    """
     text = J.payload_text(data)
     utf8_ok = J.is_utf8(text)
-    value = F.when(utf8_ok, J.parse_strict(text))
+    parsed = messages.select(
+        "*", F.inline(F.array(F.struct(utf8_ok.alias("_utf8"), F.when(utf8_ok, J.parse_strict(text)).alias("value"))))
+    )
     return (
-        messages.withColumn("value", value)
-        .withColumn("reason", J.decode_reason(utf8_ok, F.col("value")))
-        .withColumn("kind", J.kind("value"))
+        parsed.withColumn("reason", J.decode_reason(F.col("_utf8"), F.col("value")))
+        .withColumn("kind", F.when(F.col("value").isNotNull(), J.kind_from_text(J.payload_text(data))))
+        .drop("_utf8")
     )
 
 
@@ -43,12 +50,14 @@ def explode_elements(decoded: DataFrame, keep: list[str] | None = None) -> DataF
     """One row per element of each valid array payload: ``pos``, ``element``, ``element_kind``.
 
     An empty array gives no row. ``keep`` lists envelope columns to carry along.
+    Each element's kind is computed once, inside the explode.
     """
     keep = keep if keep is not None else ["message_id", "publish_time"]
+    tagged = F.transform(J.as_array("value"), lambda x: F.struct(x.alias("element"), F.schema_of_variant(x).alias("_schema")))
     return (
         decoded.where(F.col("kind") == "array")
-        .select(*keep, F.posexplode(J.as_array("value")).alias("pos", "element"))
-        .withColumn("element_kind", J.kind("element"))
+        .select(*keep, F.posexplode(tagged).alias("pos", "_e"))
+        .select(*keep, "pos", "_e.element", J.kind_from_schema(F.col("_e._schema")).alias("element_kind"))
     )
 
 

@@ -182,7 +182,20 @@ def read_table(
             # A file stream watches a folder: watch the table's folder for this file name.
             return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
         return reader.parquet(path)
-    return spark.read.schema(declared).parquet(path)
+    return spread(spark.read.schema(declared).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A single large Parquet row group is read by one task; payload decoding is
+    CPU-heavy, so a small input is redistributed round-robin before it. Large
+    inputs already scan in many partitions and are left alone (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_messages(
