@@ -177,3 +177,12 @@ def reload_missing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "window", "Id", "publish_time", F.lit("archive").alias("source")
     )
     return kept.unionByName(added)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for dedupe_loaded_rows.
+# Rows of one load with the same Id are copies, so distinct rows are distinct Ids.
+DEDUPE_LOADED_ROWS_SQL = """
+SELECT load_id, any_value("window") AS "window", count(*)::BIGINT AS "rows",
+       (count(*) - count(DISTINCT Id))::BIGINT AS surplus
+FROM loaded_records GROUP BY load_id HAVING count(*) > count(DISTINCT Id)
+"""

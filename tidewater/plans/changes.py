@@ -244,3 +244,14 @@ def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hist.groupBy(F.col("prev_status").alias("from_status"), F.col("Status").alias("to_status")).agg(
         F.count(F.lit(1)).alias("transitions"), F.count_distinct("Id").alias("chats")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for dedupe_redeliveries.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT message_id, min(publish_time) AS publish_time, count(*)::BIGINT AS deliveries,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM change_messages GROUP BY message_id
+"""
+
+# Reference SQL (DuckDB) for source_messages.
+SOURCE_MESSAGES_SQL = "SELECT message_id, publish_time, received_at, data FROM change_messages"

@@ -69,3 +69,17 @@ def route_by_object_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_message.groupBy("dt", "destination").agg(
         F.count(F.lit(1)).alias("messages"), F.count_distinct("Id").alias("ids")
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for promote_attributes.
+PROMOTE_ATTRIBUTES_SQL = """
+SELECT message_id,
+       any_value(attributes['object_type']) AS object_type,
+       any_value(attributes['publisher']) AS publisher,
+       any_value(attributes['origin']) AS origin,
+       any_value(attributes['retry']) AS retry
+FROM record_messages GROUP BY message_id
+"""
+
+# Reference SQL (DuckDB) for source_attributes.
+SOURCE_ATTRIBUTES_SQL = "SELECT message_id, publish_time, data, attributes FROM record_messages"

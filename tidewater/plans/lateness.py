@@ -32,7 +32,8 @@ def _rows_with_watermark(spark: SparkSession, tables_dir: str, with_data: bool =
 def stream_late_data(spark: SparkSession, tables_dir: str, delay_minutes: int = 10) -> DataFrame:
     """Stored rows a stream with a ``delay_minutes`` watermark drops as late, with that watermark."""
     late = L.late_rows(_rows_with_watermark(spark, tables_dir), delay_minutes * 60).where("late")
-    return late.select("message_id", "received_at", "publish_time", "watermark")
+    # A delivery is identified by message id and receive time; a row stored twice is one delivery.
+    return D.distinct_on(late.select("message_id", "received_at", "publish_time", "watermark"), ["message_id", "received_at"])
 
 
 def watermark_delay_sweep(spark: SparkSession, tables_dir: str, delays: tuple[int, ...] = SWEEP_DELAYS) -> DataFrame:
@@ -162,3 +163,37 @@ def record_accounting(spark: SparkSession, tables_dir: str, minutes: float = 10,
         "surviving",
         (F.col("records") - F.col("late") - F.col("surviving")).alias("superseded"),
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names) for stream_late_data.
+STREAM_LATE_DATA_SQL = """
+WITH r AS (
+  SELECT message_id, received_at, publish_time,
+         max(publish_time) OVER (ORDER BY received_at
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS best
+  FROM change_messages
+)
+SELECT message_id, received_at, publish_time, best - INTERVAL 10 MINUTE AS watermark
+FROM r WHERE publish_time < best - INTERVAL 10 MINUTE
+"""
+
+# Reference SQL (DuckDB) for watermark_delay_sweep.
+WATERMARK_DELAY_SWEEP_SQL = """
+WITH r AS (
+  SELECT message_id, publish_time,
+         max(publish_time) OVER (ORDER BY received_at
+             RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS best
+  FROM change_messages
+), d AS (SELECT unnest([0, 1, 10, 60, 1440]) AS delay_minutes),
+flags AS (
+  SELECT d.delay_minutes, r.message_id,
+         coalesce(r.publish_time < r.best - to_minutes(d.delay_minutes::BIGINT), false) AS late
+  FROM r, d
+), per_message AS (
+  SELECT delay_minutes, message_id, count(*) FILTER (WHERE late) AS late_rows, bool_and(late) AS all_late
+  FROM flags GROUP BY delay_minutes, message_id
+)
+SELECT delay_minutes::INTEGER AS delay_minutes, sum(late_rows)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE all_late)::BIGINT AS late_messages
+FROM per_message GROUP BY delay_minutes
+"""
