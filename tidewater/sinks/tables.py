@@ -64,12 +64,32 @@ def evolve(old: T.StructType | None, new: T.StructType, relax: set[str] | None =
     return T.StructType([T.StructField(f.name, f.dataType, f.nullable or f.name in relax, f.metadata) for f in merged.fields])
 
 
+# Column names the loaders add themselves; a payload key equal to one (ignoring case)
+# is stored under the name with this prefix.
+RESERVED_COLUMNS = ("dt", "window", "load_id")
+RENAMED_PREFIX = "payload_"
+
+
+def column_name(key: str) -> str:
+    """Table column for a top-level payload key."""
+    return RENAMED_PREFIX + key if key.lower() in RESERVED_COLUMNS else key
+
+
+def key_of(column: str) -> str:
+    """Payload key of a table column (inverse of :func:`column_name`)."""
+    if column.startswith(RENAMED_PREFIX) and column[len(RENAMED_PREFIX) :].lower() in RESERVED_COLUMNS:
+        return column[len(RENAMED_PREFIX) :]
+    return column
+
+
 def typed_columns(records: DataFrame, schema: T.StructType, record: str = "record") -> list:
     """Columns of ``schema`` read from the VARIANT records; values that do not fit are NULL."""
     from tidewater.functions import json as J
 
     return [
-        F.try_variant_get(F.col(record), J.key_path(f.name), f.dataType.simpleString()).alias(f.name) for f in schema.fields
+        F.try_variant_get(F.col(record), J.key_path(key_of(f.name)), f.dataType.simpleString()).alias(f.name)
+        for f in schema.fields
+        if f.name not in RESERVED_COLUMNS
     ]
 
 
