@@ -46,6 +46,16 @@ def max_depth(records: DataFrame, record: str = "record") -> int:
     return int(row["d"] or 0)
 
 
+def max_text_depth(texts: DataFrame, text: str) -> int:
+    """Deepest nesting among JSON texts, read from the raw text (no re-serialisation).
+
+    For payloads that wrap records in an array, the records' depth is one less;
+    walking one level more than needed only costs an idle step.
+    """
+    row = texts.select(F.max(_depth_of_text(F.col(text))).alias("d")).first()
+    return int(row["d"] or 0)
+
+
 def _observation(path: Column, repeated: Column, value: Column) -> Column:
     return F.struct(path.alias("path"), repeated.alias("repeated"), value.alias("value"))
 

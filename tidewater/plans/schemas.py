@@ -25,6 +25,18 @@ BOOTSTRAP_TABLES = ("chat_transcripts", "chat_events", "agent_status")
 RESERVED_NAMES = ("dt", "window", "load_id", "publish_time")
 
 
+def change_depth(spark: SparkSession, tables_dir: str) -> int:
+    """Deepest JSON nesting among change payloads (one more than their records), from the raw text."""
+    msgs = change_messages(spark, tables_dir).select(F.col("data").cast("string").alias("t"))
+    return P.max_text_depth(msgs.where(F.is_valid_utf8("t")), "t")
+
+
+def walk_changes(spark: SparkSession, tables_dir: str, stamped: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Path observations of every distinct change record."""
+    recs = distinct_change_records(spark, tables_dir, stamped=stamped)
+    return P.walk(recs, keep=keep, depth=change_depth(spark, tables_dir))
+
+
 def distinct_change_records(spark: SparkSession, tables_dir: str, stamped: bool = False) -> DataFrame:
     """Change records once per (message_id, pos); with ``stamped``, publish_time set to the message time."""
     recs = D.change_records(change_messages(spark, tables_dir))
@@ -44,19 +56,18 @@ def distinct_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each kind of value occurs at each path of the change records."""
-    obs = P.walk(distinct_change_records(spark, tables_dir))
-    return S.profile(obs)
+    return S.profile(walk_changes(spark, tables_dir))
 
 
 def infer_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested field names, types and modes inferred from every (stamped) change record."""
-    obs = P.walk(distinct_change_records(spark, tables_dir, stamped=True))
+    obs = walk_changes(spark, tables_dir, stamped=True)
     return S.infer(obs).select("path", "field_type", "mode", "conflict")
 
 
 def infer_schema_keep_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """As infer_schema, keeping STRING placeholders for null-only and []-only paths."""
-    obs = P.walk(distinct_change_records(spark, tables_dir, stamped=True))
+    obs = walk_changes(spark, tables_dir, stamped=True)
     return S.infer(obs, keep_nulls=True).select("path", "field_type", "mode", "conflict")
 
 
@@ -79,7 +90,7 @@ def table_bootstrap(spark: SparkSession, tables_dir: str, tables: tuple[str, ...
 
 def schema_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transcript schema merged with the inferred one: kept, added or conflict per path."""
-    obs = P.walk(distinct_change_records(spark, tables_dir, stamped=True))
+    obs = walk_changes(spark, tables_dir, stamped=True)
     inferred = S.infer(obs)
     table = S.table_schema(table_fields(spark, tables_dir), TRANSCRIPTS)
     return S.merge(inferred, table)
@@ -87,7 +98,7 @@ def schema_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def schema_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paths whose observed kinds cannot share one column, the kind chosen and values that disagree."""
-    obs = P.walk(distinct_change_records(spark, tables_dir, stamped=True))
+    obs = walk_changes(spark, tables_dir, stamped=True)
     table = S.table_schema(table_fields(spark, tables_dir), TRANSCRIPTS)
     return S.conflicts(obs, table)
 
@@ -125,7 +136,9 @@ def evolve_relax_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agent_status_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The schema of the missing agent_status table, inferred from its first rows (null-only fields out)."""
     recs = distinct_event_records(spark, tables_dir).where(F.col("destination") == AGENT_STATUS)
-    obs = P.walk(recs.select("message_id", "record"))
+    from tidewater.plans.inserts import event_depth
+
+    obs = P.walk(recs.select("message_id", "record"), depth=event_depth(spark, tables_dir))
     inferred = S.infer(obs).where(F.size("path") == 1)
     from pyspark.sql import Window
 
@@ -147,8 +160,10 @@ def _string_classes(obs: DataFrame, source: str) -> DataFrame:
 
 def timestamp_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layouts of string values at every path of both streams: timestamp, date or other."""
-    changes = P.walk(distinct_change_records(spark, tables_dir))
-    events = P.walk(distinct_event_records(spark, tables_dir).select("message_id", "record"))
+    from tidewater.plans.inserts import event_depth
+
+    changes = walk_changes(spark, tables_dir)
+    events = P.walk(distinct_event_records(spark, tables_dir).select("message_id", "record"), depth=event_depth(spark, tables_dir))
     return _string_classes(changes, "change_messages").unionByName(_string_classes(events, "record_messages"))
 
 
