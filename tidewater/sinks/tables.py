@@ -46,10 +46,20 @@ def save_schema(spark: SparkSession, table: str, schema: T.StructType, version:
 def _merge_type(old: T.DataType, new: T.DataType) -> T.DataType:
     """Widen ``old`` by the fields of ``new``: existing fields keep type and order, new ones append."""
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
-        names = {f.name: f for f in old.fields}
-        fields = [T.StructField(f.name, _merge_type(f.dataType, next((n.dataType for n in new.fields if n.name == f.name), f.dataType)), f.nullable, f.metadata) for f in old.fields]
+        # Column names compare without case, as Spark resolves them; the first spelling stays.
+        names = {f.name.lower() for f in old.fields}
+        fields = [
+            T.StructField(
+                f.name,
+                _merge_type(f.dataType, next((n.dataType for n in new.fields if n.name.lower() == f.name.lower()), f.dataType)),
+                f.nullable,
+                f.metadata,
+            )
+            for f in old.fields
+        ]
         for f in new.fields:
-            if f.name not in names:
+            if f.name.lower() not in names:
+                names.add(f.name.lower())
                 fields.append(T.StructField(f.name, f.dataType, True))
         return T.StructType(fields)
     if isinstance(old, T.ArrayType) and isinstance(new, T.ArrayType):
@@ -121,5 +131,17 @@ def read(spark: SparkSession, table: str, partitions: list[T.StructField] | None
 
 
 def schema_from_types(columns: list[tuple[str, str]]) -> T.StructType:
-    """StructType from (name, Spark type text) pairs; every column nullable."""
-    return T.StructType([T.StructField(name, T.DataType.fromDDL(text), True) for name, text in columns])
+    """StructType from (name, Spark type text) pairs; every column nullable.
+
+    Names that differ only by case cannot both be columns: the first in byte
+    order is kept and the others are left out (their keys are reported by the
+    key-collision report).
+    """
+    seen: set[str] = set()
+    fields = []
+    for name, text in sorted(columns):
+        if name.lower() in seen:
+            continue
+        seen.add(name.lower())
+        fields.append(T.StructField(name, T.DataType.fromDDL(text), True))
+    return T.StructType(fields)
