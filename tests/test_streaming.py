@@ -87,10 +87,10 @@ def test_compact_job_restart_adds_nothing(spark, scratch):
         q.awaitTermination()
 
     run()
-    first = sorted(tuple(r) for r in spark.read.parquet(f"{out}/survivors").select("window", "Id", "message_id").collect())
+    first = sorted(tuple(r) for r in compact.read_survivors(spark, out).select("window", "Id", "message_id").collect())
     lines = spark.read.text(f"{out}/archive").count()
     run()
-    again = sorted(tuple(r) for r in spark.read.parquet(f"{out}/survivors").select("window", "Id", "message_id").collect())
+    again = sorted(tuple(r) for r in compact.read_survivors(spark, out).select("window", "Id", "message_id").collect())
     assert first == again
     assert spark.read.text(f"{out}/archive").count() == lines
     # The late row (A, 5) merges into its window instead of being dropped: it is the latest there.

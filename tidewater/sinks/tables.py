@@ -76,7 +76,7 @@ def evolve(old: T.StructType | None, new: T.StructType, relax: set[str] | None =
 
 # Column names the loaders add themselves; a payload key equal to one (ignoring case)
 # is stored under the name with this prefix.
-RESERVED_COLUMNS = ("dt", "window", "load_id")
+RESERVED_COLUMNS = ("dt", "hour", "window", "load_id")
 RENAMED_PREFIX = "payload_"
 
 
