@@ -31,19 +31,46 @@ def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
     parsed = messages.select(
         "*", F.inline(F.array(F.struct(utf8_ok.alias("_utf8"), F.when(utf8_ok, J.parse_strict(text)).alias("value"))))
     )
-    return (
+    out = (
         parsed.withColumn("reason", J.decode_reason(F.col("_utf8"), F.col("value")))
         .withColumn("kind", F.when(F.col("value").isNotNull(), J.kind_from_text(J.payload_text(data))))
         .drop("_utf8")
     )
+    if "received_at" in messages.columns and DELIVERY not in messages.columns:
+        out = out.withColumn(DELIVERY, delivery_rank("received_at", data))
+    return out
+
+
+# Column ranking the stored rows of one message: its first delivery wins.
+DELIVERY = "delivery"
+
+
+def delivery_rank(received_at: str = "received_at", data: str = "data") -> Column:
+    """Receive time, then a 64-bit hash of the payload: orders the rows sharing a message_id."""
+    return F.struct(F.col(received_at).alias("received_at"), F.xxhash64(data).alias("h"))
+
+
+def with_delivery(df: DataFrame, keep: list[str]) -> list[str]:
+    """``keep`` plus the delivery rank when ``df`` carries it."""
+    return keep + [DELIVERY] if DELIVERY in df.columns and DELIVERY not in keep else keep
 
 
 def distinct_on(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key, for rows that are copies on every other column.
+    """One row per key.
 
-    A hash aggregate with map-side combine: duplicates collapse before the shuffle.
+    With a ``delivery`` column the row of the first delivery wins (``min_by``),
+    so the result does not depend on partitioning even when rows sharing a key
+    disagree; the column is dropped. Without it, rows are taken to be copies and
+    any one is kept. Either way the aggregate combines map-side, before the
+    shuffle.
     """
-    return df.dropDuplicates(keys)
+    if DELIVERY not in df.columns:
+        return df.dropDuplicates(keys)
+    others = [c for c in df.columns if c not in keys and c != DELIVERY]
+    if not others:
+        return df.select(*keys).distinct()
+    first = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(DELIVERY)).alias("_first"))
+    return first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in others])
 
 
 def explode_elements(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -52,7 +79,7 @@ def explode_elements(decoded: DataFrame, keep: list[str] | None = None) -> DataF
     An empty array gives no row. ``keep`` lists envelope columns to carry along.
     Each element's kind is computed once, inside the explode.
     """
-    keep = keep if keep is not None else ["message_id", "publish_time"]
+    keep = with_delivery(decoded, keep if keep is not None else ["message_id", "publish_time"])
     tagged = F.transform(J.as_array("value"), lambda x: F.struct(x.alias("element"), F.schema_of_variant(x).alias("_schema")))
     return (
         decoded.where(F.col("kind") == "array")
@@ -67,7 +94,9 @@ def change_records(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     Returns the ``keep`` envelope columns, ``pos`` and ``record`` (VARIANT object).
     """
     keep = keep if keep is not None else ["message_id", "publish_time"]
-    elements = explode_elements(decode_messages(messages), keep)
+    decoded = decode_messages(messages)
+    elements = explode_elements(decoded, keep)
+    keep = with_delivery(decoded, keep)
     return elements.where(F.col("element_kind") == "object").select(*keep, "pos", F.col("element").alias("record"))
 
 
@@ -75,7 +104,7 @@ def single_records(messages: DataFrame, keep: list[str] | None = None) -> DataFr
     """Records of event messages: payloads that are exactly one JSON object, unnested never."""
     keep = keep if keep is not None else ["message_id", "publish_time"]
     decoded = decode_messages(messages)
-    return decoded.where(F.col("kind") == "object").select(*keep, F.col("value").alias("record"))
+    return decoded.where(F.col("kind") == "object").select(*with_delivery(decoded, keep), F.col("value").alias("record"))
 
 
 def single_record_outcome(messages: DataFrame) -> DataFrame:
@@ -95,13 +124,15 @@ def rejected_changes(messages: DataFrame, keep: list[str] | None = None) -> Data
     """
     keep = keep if keep is not None else ["message_id", "publish_time"]
     decoded = decode_messages(messages)
+    elements_keep = keep
+    keep = with_delivery(decoded, keep)
     whole = decoded.where(F.col("kind").isNull() | (F.col("kind") != "array")).select(
         *keep,
         F.lit(None).cast("int").alias("pos"),
         F.coalesce(F.col("reason"), F.lit("not_array")).alias("reason"),
     )
     elements = (
-        explode_elements(decoded, keep)
+        explode_elements(decoded, elements_keep)
         .where(F.col("element_kind") != "object")
         .select(*keep, "pos", F.lit("not_object").alias("reason"))
     )

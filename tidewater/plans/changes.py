@@ -22,6 +22,7 @@ DAY = 86_400
 
 
 def change_messages(spark: SparkSession, tables_dir: str, attributes: bool = False) -> DataFrame:
+    """Landed change messages (every stored row) with ``message_id, publish_time, received_at, data``."""
     return read_messages(spark, tables_dir, "change_messages", with_attributes=attributes, verify=False)
 
 
@@ -34,7 +35,7 @@ def record_rows(spark: SparkSession, tables_dir: str, **fields) -> DataFrame:
     """
     recs = D.change_records(change_messages(spark, tables_dir))
     cols = [fn(F.col("record")).alias(name) for name, fn in fields.items()]
-    return D.distinct_on(recs.select("message_id", "pos", "publish_time", *cols), ["message_id", "pos"])
+    return D.distinct_on(recs.select("message_id", "pos", "publish_time", *cols, D.DELIVERY), ["message_id", "pos"])
 
 
 def source_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,6 +55,7 @@ def decode_json(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("reason").isNull().alias("valid"),
         "reason",
         "kind",
+        D.DELIVERY,
     )
     return D.distinct_on(out, ["message_id"])
 
@@ -68,6 +70,7 @@ def explode_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "publish_time",
         F.col("element_kind").alias("kind"),
         F.when(F.col("element_kind") == "object", J.string_field("element", "Id")).alias("Id"),
+        D.DELIVERY,
     )
     return D.distinct_on(out, ["message_id", "pos"])
 
@@ -80,6 +83,7 @@ def stamp_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         TM.stamp("publish_time").alias("stamped"),
         J.has_key("record", "publish_time").alias("overwritten"),
+        D.DELIVERY,
     )
     return D.distinct_on(out, ["message_id", "pos"])
 
@@ -87,7 +91,7 @@ def stamp_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and array elements that cannot become records, with the reason."""
     rejected = D.rejected_changes(change_messages(spark, tables_dir))
-    out = rejected.select("message_id", F.col("pos").cast("int").alias("pos"), "publish_time", "reason")
+    out = rejected.select("message_id", F.col("pos").cast("int").alias("pos"), "publish_time", "reason", D.DELIVERY)
     return D.distinct_on(out, ["message_id", "pos"])
 
 
@@ -104,6 +108,7 @@ def records_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
         J.integer_field("record", "ChatDuration").alias("ChatDuration"),
         J.boolean_field("record", "IsDeleted").alias("IsDeleted"),
         J.timestamp_field("record", "LastModifiedDate").alias("LastModifiedDate"),
+        D.DELIVERY,
     )
     return D.distinct_on(out, ["message_id", "pos"])
 

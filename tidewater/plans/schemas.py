@@ -42,7 +42,7 @@ def distinct_change_records(spark: SparkSession, tables_dir: str, stamped: bool
     recs = D.change_records(change_messages(spark, tables_dir))
     if stamped:
         recs = recs.withColumn("record", D.record_with_stamp(F.col("record"), F.col("publish_time")))
-    return D.distinct_on(recs.select("message_id", "pos", "publish_time", "record"), ["message_id", "pos"])
+    return D.distinct_on(recs.select("message_id", "pos", "publish_time", "record", D.DELIVERY), ["message_id", "pos"])
 
 
 def distinct_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
