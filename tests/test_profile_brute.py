@@ -96,3 +96,62 @@ def test_inferred_paths_are_the_paths_with_values(spark, sf001):
                 real[path].add(k)
     got = {tuple(r.path) for r in schemas.infer_schema(spark, sf001).collect()}
     assert got == set(real) | {("publish_time",)}
+
+
+def _merge(kinds):
+    if len(kinds) <= 1:
+        return next(iter(kinds), None)
+    if kinds <= {"INTEGER", "FLOAT"}:
+        return "FLOAT"
+    if kinds <= {"STRING", "DATE", "TIMESTAMP"}:
+        return "STRING"
+    return None
+
+
+REAL = {"BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING", "RECORD"}
+
+
+def test_infer_schema_matches_python_rules(spark, sf001):
+    stats = defaultdict(lambda: {"counts": Counter(), "singles": 0, "arrays": 0, "aoa": 0, "mixed": 0})
+    siblings = defaultdict(set)
+
+    def visit(value, path, repeated):
+        k = kind(value)
+        s = stats[tuple(path)]
+        siblings[tuple(path[:-1])].add(path[-1])
+        if k in REAL:
+            s["counts"][k] += 1
+            if not repeated:
+                s["singles"] += 1
+        if not repeated and k in ("ARRAY", "EMPTY_ARRAY"):
+            s["arrays"] += 1
+            elems = [kind(e) for e in value]
+            if any(e in ("ARRAY", "EMPTY_ARRAY") for e in elems):
+                s["aoa"] += 1
+            real = {e for e in elems if e in REAL}
+            if len(real) > 1 and _merge(real) is None:
+                s["mixed"] += 1
+        if isinstance(value, dict):
+            for k2, v2 in value.items():
+                visit(v2, path + [k2], False)
+        elif isinstance(value, list):
+            for e in value:
+                visit(e, path, True)
+
+    for rec in records(sf001):
+        rec = dict(rec)
+        rec["publish_time"] = "2026-03-01 00:00:00.000000"
+        for k, v in rec.items():
+            visit(v, [k], False)
+    expected = {}
+    for path, s in stats.items():
+        kinds = set(s["counts"])
+        if not kinds:
+            continue
+        folded = [n for n in siblings[path[:-1]] if n.lower() == path[-1].lower()]
+        conflict = _merge(kinds) is None or (s["singles"] and s["arrays"]) or s["aoa"] or s["mixed"] or len(folded) > 1
+        ftype = sorted(s["counts"].items(), key=lambda kv: (-kv[1], kv[0]))[0][0] if conflict else _merge(kinds)
+        mode = "REPEATED" if s["arrays"] and s["arrays"] >= s["singles"] else "NULLABLE"
+        expected[path] = (ftype, mode, bool(conflict))
+    got = {tuple(r.path): (r.field_type, r.mode, r.conflict) for r in schemas.infer_schema(spark, sf001).collect()}
+    assert got == expected
