@@ -93,8 +93,12 @@ def change_records(messages: DataFrame, keep: list[str] | None = None) -> DataFr
 
     Returns the ``keep`` envelope columns, ``pos`` and ``record`` (VARIANT object).
     """
+    return records_of(decode_messages(messages), keep)
+
+
+def records_of(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`change_records` of messages already decoded by :func:`decode_messages`."""
     keep = keep if keep is not None else ["message_id", "publish_time"]
-    decoded = decode_messages(messages)
     elements = explode_elements(decoded, keep)
     keep = with_delivery(decoded, keep)
     return elements.where(F.col("element_kind") == "object").select(*keep, "pos", F.col("element").alias("record"))
@@ -122,8 +126,12 @@ def rejected_changes(messages: DataFrame, keep: list[str] | None = None) -> Data
     bad_utf8, bad_json and not_array reject a whole message (``pos`` NULL);
     not_object rejects one array element. An empty array is not rejected.
     """
+    return rejects_of(decode_messages(messages), keep)
+
+
+def rejects_of(decoded: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """:func:`rejected_changes` of messages already decoded by :func:`decode_messages`."""
     keep = keep if keep is not None else ["message_id", "publish_time"]
-    decoded = decode_messages(messages)
     elements_keep = keep
     keep = with_delivery(decoded, keep)
     whole = decoded.where(F.col("kind").isNull() | (F.col("kind") != "array")).select(
