@@ -142,10 +142,14 @@ def check_schema(spark: SparkSession, path: str, declared: T.StructType, columns
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file rather than a folder of files (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    except Exception:
+        # Without JVM access, treat the path as a folder of files.
+        return False
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -192,8 +196,13 @@ def spread(df: DataFrame) -> DataFrame:
     CPU-heavy, so a small input is redistributed round-robin before it. Large
     inputs already scan in many partitions and are left alone (no shuffle).
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
