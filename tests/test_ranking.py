@@ -46,3 +46,22 @@ def test_ingestion_lag_nearest_rank(spark, sf001):
         assert math.isclose(got.loc[dt, "p95"], values[math.ceil(0.95 * n) - 1], abs_tol=1e-6)
         assert math.isclose(got.loc[dt, "max_lag"], values[-1], abs_tol=1e-6)
     assert isinstance(got, pd.DataFrame)
+
+
+def test_approx_quantiles_within_rank_tolerance(spark, sf001):
+    got = reports.approx_lag_quantiles(spark, sf001).toPandas().set_index("dt")
+    cols = changes.records_to_columns(spark, sf001).toPandas()
+    times = changes.tumbling_window(spark, sf001).toPandas()[["message_id", "pos", "publish_time"]]
+    df = cols.merge(times, on=["message_id", "pos"]).dropna(subset=["LastModifiedDate"])
+    df["lag"] = (df["publish_time"] - df["LastModifiedDate"]).dt.total_seconds()
+    df["dt"] = df["publish_time"].dt.strftime("%Y-%m-%d")
+    for dt, g in df.groupby("dt"):
+        values = sorted(g["lag"])
+        n = len(values)
+        tolerance = max(1, math.floor(0.01 * n))
+        for col, p in (("q50", 0.5), ("q90", 0.9), ("q99", 0.99)):
+            v = got.loc[dt, col]
+            ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, abs_tol=1e-9)]
+            assert ranks, (dt, col, v)
+            target = math.ceil(p * n)
+            assert min(abs(r - target) for r in ranks) <= tolerance, (dt, col)
