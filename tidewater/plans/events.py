@@ -43,14 +43,17 @@ def decode_single_record(spark: SparkSession, tables_dir: str) -> DataFrame:
         J.string_field("record", "Id").alias("Id"),
         J.string_field("record", "event_type").alias("event_type"),
         F.size(F.map_keys(J.as_object("record"))).cast("int").alias("n_keys"),
+        D.DELIVERY,
     )
     return D.distinct_on(out, ["message_id"])
 
 
 def promote_attributes(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = PROMOTED_ATTRIBUTES) -> DataFrame:
     """Named attributes as columns beside each event message; the payload is not read."""
-    msgs = record_messages(spark, tables_dir).select("message_id", "attributes")
-    out = msgs.select("message_id", *[F.col("attributes").getItem(n).alias(n) for n in names])
+    msgs = record_messages(spark, tables_dir)
+    out = msgs.select(
+        "message_id", *[F.col("attributes").getItem(n).alias(n) for n in names], D.delivery_rank().alias(D.DELIVERY)
+    )
     return D.distinct_on(out, ["message_id"])
 
 
@@ -63,6 +66,7 @@ def route_by_object_type(spark: SparkSession, tables_dir: str) -> DataFrame:
             TM.day("publish_time").alias("dt"),
             destination().alias("destination"),
             F.when(F.col("kind") == "object", J.string_field("value", "Id")).alias("Id"),
+            D.DELIVERY,
         ),
         ["message_id"],
     )

@@ -66,9 +66,10 @@ def chat_event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("attributes").getItem("object_type").alias("object_type"),
         J.string_field("record", "Id").alias("Id"),
         J.string_field("record", "event_type").alias("event_type"),
+        D.DELIVERY,
     )
-    events = events.where(F.col("Id").isNotNull() & ~F.coalesce(F.col("object_type") == AGENT_STATUS, F.lit(False)))
     events = D.distinct_on(events, ["message_id"])
+    events = events.where(F.col("Id").isNotNull() & ~F.coalesce(F.col("object_type") == AGENT_STATUS, F.lit(False)))
     per_id = events.groupBy("Id").agg(
         F.count(F.lit(1)).alias("events"),
         F.min("publish_time").alias("first_event"),
