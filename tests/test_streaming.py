@@ -2,7 +2,6 @@
 
 import json
 import os
-import time
 from datetime import datetime
 
 import pyarrow as pa
@@ -108,4 +107,3 @@ def test_window_counts_stream(spark, scratch):
     query.awaitTermination()
     got = sorted((r.window_start.minute, r.records, r.messages) for r in spark.read.parquet(out).collect())
     assert got[0] == (0, 2, 2)
-    time.sleep(0)

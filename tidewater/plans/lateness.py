@@ -16,6 +16,7 @@ from tidewater.functions import time as TM
 from tidewater.operators import decode as D
 from tidewater.operators import lateness as L
 from tidewater.operators import windows as W
+from tidewater.plans.changes import latest_per_key as batch_latest_per_key
 from tidewater.sources import read_messages
 
 TEN_MINUTES = 600
@@ -89,9 +90,7 @@ def window_counts_stream(spark: SparkSession, tables_dir: str, minutes: float =
 
 def late_window_corrections(spark: SparkSession, tables_dir: str, minutes: float = 10, delay_minutes: int = 10) -> DataFrame:
     """Window and Id groups whose streamed winner is missing or differs from the batch winner."""
-    from tidewater.plans.changes import latest_per_key
-
-    batch = latest_per_key(spark, tables_dir, minutes).select(
+    batch = batch_latest_per_key(spark, tables_dir, minutes).select(
         "window_start", "Id", F.col("message_id").alias("batch_message_id"), F.col("pos").alias("batch_pos")
     )
     stream = latest_per_key_stream(spark, tables_dir, minutes, delay_minutes).select(

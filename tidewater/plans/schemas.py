@@ -6,7 +6,7 @@ Records stay VARIANT; their paths are walked on executors
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
@@ -14,7 +14,8 @@ from tidewater.operators import decode as D
 from tidewater.operators import paths as P
 from tidewater.operators import schema as S
 from tidewater.plans.changes import change_messages
-from tidewater.plans.events import AGENT_STATUS, record_messages
+from tidewater.plans.events import AGENT_STATUS, destination, record_messages
+from tidewater.plans.inserts import event_depth
 from tidewater.sources import read_table
 
 TRANSCRIPTS = "chat_transcripts"
@@ -47,8 +48,6 @@ def distinct_change_records(spark: SparkSession, tables_dir: str, stamped: bool
 
 def distinct_event_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event payloads that are one JSON object, once per message, with their destination."""
-    from tidewater.plans.events import destination
-
     recs = D.single_records(record_messages(spark, tables_dir), keep=["message_id", "publish_time", "received_at", "attributes", "data"])
     recs = recs.withColumn("destination", destination())
     return D.distinct_on(recs, ["message_id"])
@@ -136,12 +135,8 @@ def evolve_relax_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def agent_status_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The schema of the missing agent_status table, inferred from its first rows (null-only fields out)."""
     recs = distinct_event_records(spark, tables_dir).where(F.col("destination") == AGENT_STATUS)
-    from tidewater.plans.inserts import event_depth
-
     obs = P.walk(recs.select("message_id", "record"), depth=event_depth(spark, tables_dir))
     inferred = S.infer(obs).where(F.size("path") == 1)
-    from pyspark.sql import Window
-
     return inferred.select(
         F.col("path")[0].alias("name"),
         "field_type",
@@ -160,8 +155,6 @@ def _string_classes(obs: DataFrame, source: str) -> DataFrame:
 
 def timestamp_format_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Layouts of string values at every path of both streams: timestamp, date or other."""
-    from tidewater.plans.inserts import event_depth
-
     changes = walk_changes(spark, tables_dir)
     events = P.walk(distinct_event_records(spark, tables_dir).select("message_id", "record"), depth=event_depth(spark, tables_dir))
     return _string_classes(changes, "change_messages").unionByName(_string_classes(events, "record_messages"))
