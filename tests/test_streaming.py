@@ -107,3 +107,12 @@ def test_window_counts_stream(spark, scratch):
     query.awaitTermination()
     got = sorted((r.window_start.minute, r.records, r.messages) for r in spark.read.parquet(out).collect())
     assert got[0] == (0, 2, 2)
+
+
+def test_deep_compact_job_matches_batch_load(spark):
+    from tidewater.plans import loads
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    streamed = {(r.window, r.Id): (r.outcome, r.bad_path) for r in loads.compact_and_evolve(spark, root).collect()}
+    batch = {(r.window, r.Id): (r.outcome, r.bad_path) for r in loads.load_inferred_schema(spark, root).collect()}
+    assert streamed == batch
