@@ -298,3 +298,64 @@ def test_failed_rows_match_python_rules(spark, sf001):
             expected[mid] = (dest, ("type_mismatch", "missing_required", "unknown_field")[first[0]], first[1])
     got = {r.message_id: (r.destination, r.reason, r.path) for r in inserts.failed_rows(spark, sf001).collect()}
     assert got == expected
+
+
+def _auto_type(values):
+    """Spark type text of a set of JSON values under the auto-detect rules (None if only empty)."""
+    kinds = set()
+    objects, arrays = [], []
+    for v in values:
+        if v is None or v == [] or v == {}:
+            if isinstance(v, list):
+                arrays.append(v)
+            continue
+        if isinstance(v, bool):
+            kinds.add("boolean")
+        elif isinstance(v, int) and -(2**63) <= v < 2**63:
+            kinds.add("bigint")
+        elif isinstance(v, (int, float)):
+            kinds.add("double")
+        elif isinstance(v, str):
+            kinds.add("string")
+        elif isinstance(v, dict):
+            kinds.add("struct")
+            objects.append(v)
+        else:
+            kinds.add("array")
+            arrays.append(v)
+    if not kinds:
+        return None
+    if kinds == {"bigint", "double"}:
+        return "double"
+    if len(kinds) > 1:
+        return "string"
+    kind = kinds.pop()
+    if kind == "struct":
+        keys = sorted({k for o in objects for k in o})
+        parts = [(k, _auto_type([o.get(k) for o in objects if k in o])) for k in keys]
+        return "struct<" + ",".join(f"{k}:{t}" for k, t in parts if t) + ">"
+    if kind == "array":
+        inner = _auto_type([e for a in arrays for e in a])
+        return f"array<{inner}>" if inner else None
+    return kind
+
+
+def test_load_autodetect_types(spark, sf001):
+    from tidewater.plans import loads
+
+    best = {}
+    for mid, pos, pub, rec in change_records(sf001):
+        key = (_us(pub) // 600_000_000, _str(rec, "Id"))
+        if key not in best or (pub, mid, pos) > best[key][0]:
+            stamped = dict(rec)
+            stamped["publish_time"] = pub.strftime("%Y-%m-%d %H:%M:%S.%f")
+            best[key] = ((pub, mid, pos), stamped)
+    survivors = [v[1] for v in best.values()]
+    names = sorted({k for r in survivors for k in r})
+    expected = {}
+    for n in names:
+        t = _auto_type([r[n] for r in survivors if n in r])
+        if t and n.lower() not in {e.lower() for e in expected}:
+            expected[n] = t
+    got = {r.name: r.spark_type for r in loads.load_autodetect(spark, sf001).collect()}
+    assert got == expected
