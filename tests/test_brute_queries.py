@@ -359,3 +359,57 @@ def test_load_autodetect_types(spark, sf001):
             expected[n] = t
     got = {r.name: r.spark_type for r in loads.load_autodetect(spark, sf001).collect()}
     assert got == expected
+
+
+def _empty(v):
+    return v is None or v == [] or v == {}
+
+
+def test_fill_rate_and_drift_timeline(spark, sf001):
+    from tidewater.plans import reports
+
+    recs = change_records(sf001)
+    per_day = defaultdict(int)
+    fill = defaultdict(int)
+    drift = defaultdict(lambda: [None, None, 0, 0])
+    for mid, pos, pub, rec in recs:
+        dt = pub.strftime("%Y-%m-%d")
+        per_day[dt] += 1
+        for k, v in rec.items():
+            fill[(dt, k)] += 0 if (_empty(v) or v == "") else 1
+            d = drift[k]
+            d[2] += 1
+            if not _empty(v):
+                d[3] += 1
+                d[0] = pub if d[0] is None or pub < d[0] else d[0]
+                d[1] = pub if d[1] is None or pub > d[1] else d[1]
+    got = {(r.dt, r.key_name): (r.records, r.filled) for r in reports.field_fill_rate(spark, sf001).collect()}
+    assert got == {k: (per_day[k[0]], v) for k, v in fill.items()}
+    got = {r.key_name: (r.first_seen, r.last_seen, r.records, r.filled) for r in reports.schema_drift_timeline(spark, sf001).collect()}
+    assert got == {k: tuple(v) for k, v in drift.items()}
+
+
+def test_key_collisions_change_side(spark, sf001):
+    from tidewater.plans import schemas
+
+    variants = defaultdict(set)
+    case = defaultdict(int)
+    reserved = defaultdict(int)
+    for mid, pos, pub, rec in change_records(sf001):
+        folded = defaultdict(set)
+        for k in rec:
+            folded[k.lower()].add(k)
+            variants[k.lower()].add(k)
+        for f, ks in folded.items():
+            if len(ks) > 1:
+                case[f] += 1
+            if f in ("dt", "window", "load_id", "publish_time"):
+                reserved[f] += 1
+    expected = {(f, "case"): (sorted(variants[f]), n) for f, n in case.items()}
+    expected.update({(f, "reserved"): (sorted(variants[f]), n) for f, n in reserved.items()})
+    got = {
+        (r.folded, r.collision): (list(r.variants), r.records)
+        for r in schemas.key_collisions(spark, sf001).collect()
+        if r.source == "change_messages"
+    }
+    assert got == expected
