@@ -413,3 +413,33 @@ def test_key_collisions_change_side(spark, sf001):
         if r.source == "change_messages"
     }
     assert got == expected
+
+
+def test_timestamp_format_audit(spark, sf001):
+    from test_profile_brute import kind
+
+    from tidewater.plans import schemas
+
+    counts = defaultdict(int)
+
+    def visit(source, value, path):
+        k = kind(value)
+        if k in ("STRING", "DATE", "TIMESTAMP"):
+            counts[(source, ".".join(path), {"STRING": "other", "DATE": "date", "TIMESTAMP": "timestamp"}[k])] += 1
+        if isinstance(value, dict):
+            for k2, v2 in value.items():
+                visit(source, v2, path + [k2])
+        elif isinstance(value, list):
+            for e in value:
+                visit(source, e, path)
+
+    for _, _, _, rec in change_records(sf001):
+        for k, v in rec.items():
+            visit("change_messages", v, [k])
+    for mid, (pub, data) in _messages(sf001, "record_messages").items():
+        ok, v = _parse(data)
+        if ok and isinstance(v, dict):
+            for k, x in v.items():
+                visit("record_messages", x, [k])
+    got = {(r.source, r.path, r["class"]): r.n for r in schemas.timestamp_format_audit(spark, sf001).collect()}
+    assert got == dict(counts)
