@@ -111,7 +111,8 @@ def _merge(kinds):
 REAL = {"BOOLEAN", "INTEGER", "FLOAT", "TIMESTAMP", "DATE", "STRING", "RECORD"}
 
 
-def test_infer_schema_matches_python_rules(spark, sf001):
+def python_inference(sf001):
+    """Inferred fields and per-path kinds of the stamped change records, by the stated rules."""
     stats = defaultdict(lambda: {"counts": Counter(), "singles": 0, "arrays": 0, "aoa": 0, "mixed": 0})
     siblings = defaultdict(set)
 
@@ -153,5 +154,45 @@ def test_infer_schema_matches_python_rules(spark, sf001):
         ftype = sorted(s["counts"].items(), key=lambda kv: (-kv[1], kv[0]))[0][0] if conflict else _merge(kinds)
         mode = "REPEATED" if s["arrays"] and s["arrays"] >= s["singles"] else "NULLABLE"
         expected[path] = (ftype, mode, bool(conflict))
+    return expected, {p: set(s["counts"]) for p, s in stats.items()}
+
+
+def test_infer_schema_matches_python_rules(spark, sf001):
+    expected, _ = python_inference(sf001)
     got = {tuple(r.path): (r.field_type, r.mode, r.conflict) for r in schemas.infer_schema(spark, sf001).collect()}
     assert got == expected
+
+
+def _fits(k, t):
+    return k == t or (k == "INTEGER" and t == "FLOAT") or (k == "DATE" and t == "TIMESTAMP") or (
+        k in ("STRING", "DATE", "TIMESTAMP") and t == "STRING"
+    )
+
+
+def test_schema_merge_matches_python_rules(spark, sf001):
+    inferred, kinds = python_inference(sf001)
+    table = {
+        tuple(p): (t, pos)
+        for name, p, t, pos in duckdb.sql(
+            f"select table_name, path, field_type, position from '{sf001}/table_fields.parquet'"
+        ).fetchall()
+        if name == "chat_transcripts"
+    }
+    last = max(pos for _, pos in table.values())
+    expected = {}
+    for path in set(inferred) | set(table):
+        t = table.get(path)
+        b = inferred.get(path)
+        if b is None:
+            status = "kept"
+        elif t is None:
+            status = "conflict" if b[2] else "added"
+        else:
+            takes = b[0] == t[0] or (b[0], t[0]) in (("INTEGER", "FLOAT"), ("DATE", "TIMESTAMP"))
+            status = "kept" if takes and (not b[2] or all(_fits(k, t[0]) for k in kinds[path])) else "conflict"
+        expected[path] = [t[0] if t else None, b[0] if b else None, status, t[1] if t else None]
+    added_top = sorted(p[0] for p, v in expected.items() if v[2] == "added" and len(p) == 1)
+    for i, name in enumerate(added_top):
+        expected[(name,)][3] = last + 1 + i
+    got = {tuple(r.path): [r.table_type, r.batch_type, r.status, r.position] for r in schemas.schema_merge(spark, sf001).collect()}
+    assert got == expected
