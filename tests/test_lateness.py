@@ -1,6 +1,6 @@
 """Watermark replay against a brute-force scan in arrival order."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import duckdb
 
@@ -50,3 +50,58 @@ def test_delay_sweep(spark, sf001):
 def test_record_accounting_law(spark, sf001):
     for r in lateness.record_accounting(spark, sf001).collect():
         assert r.records == r.surviving + r.superseded + r.late
+
+
+def test_record_accounting_matches_python(spark, sf001):
+    import json as _json
+    from collections import defaultdict
+
+    late, rows = _brute_late(sf001, 10)
+    per_msg_late = defaultdict(list)
+    for mid, rec, _ in rows:
+        per_msg_late[mid].append((mid, rec) in late)
+    msgs = {}
+    for mid, pub, data in duckdb.sql(f"select message_id, publish_time::timestamp, data from '{sf001}/change_messages.parquet'").fetchall():
+        msgs.setdefault(mid, (pub, bytes(data)))
+
+    def refuse(c):
+        raise ValueError(c)
+
+    out = defaultdict(lambda: [0, 0, 0, 0, 0])
+    groups = {}
+    for mid, (pub, data) in msgs.items():
+        dt = pub.strftime("%Y-%m-%d")
+        o = out[dt]
+        o[0] += 1
+        try:
+            v = _json.loads(data.decode("utf-8"), parse_constant=refuse)
+        except (ValueError, UnicodeDecodeError):
+            v = None
+        if not isinstance(v, list):
+            o[1] += 1
+            continue
+        is_late = all(per_msg_late[mid])
+        for pos, e in enumerate(v):
+            if not isinstance(e, dict):
+                o[2] += 1
+                continue
+            o[3] += 1
+            if is_late:
+                o[4] += 1
+                continue
+            rid = e.get("Id") if isinstance(e.get("Id"), str) else None
+            start = int(pub.timestamp()) // 600 if pub.tzinfo else int((pub - datetime(1970, 1, 1)).total_seconds()) // 600
+            key = (start, rid)
+            if key not in groups or (pub, mid, pos) > groups[key]:
+                groups[key] = (pub, mid, pos)
+    surviving = defaultdict(int)
+    for pub, _, _ in groups.values():
+        surviving[pub.strftime("%Y-%m-%d")] += 1
+    expected = {
+        dt: (o[0], o[1], o[2], o[3], o[4], surviving[dt], o[3] - o[4] - surviving[dt]) for dt, o in out.items()
+    }
+    got = {
+        r.dt: (r.messages, r.invalid, r.bad_elements, r.records, r.late, r.surviving, r.superseded)
+        for r in lateness.record_accounting(spark, sf001).collect()
+    }
+    assert got == expected
