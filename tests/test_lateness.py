@@ -105,3 +105,59 @@ def test_record_accounting_matches_python(spark, sf001):
         for r in lateness.record_accounting(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_stream_replays_match_python(spark, sf001):
+    import json as _json
+    from collections import defaultdict
+
+    late, rows = _brute_late(sf001, 10)
+    kept_ids = {mid for mid, rec, _ in rows if (mid, rec) not in late}
+    msgs = {}
+    for mid, pub, data in duckdb.sql(f"select message_id, publish_time::timestamp, data from '{sf001}/change_messages.parquet'").fetchall():
+        msgs.setdefault(mid, (pub, bytes(data)))
+
+    def refuse(c):
+        raise ValueError(c)
+
+    def records(ids):
+        for mid in ids:
+            pub, data = msgs[mid]
+            try:
+                v = _json.loads(data.decode("utf-8"), parse_constant=refuse)
+            except (ValueError, UnicodeDecodeError):
+                continue
+            if isinstance(v, list):
+                for pos, e in enumerate(v):
+                    if isinstance(e, dict):
+                        yield mid, pos, pub, (e.get("Id") if isinstance(e.get("Id"), str) else None)
+
+    def latest(ids):
+        best = {}
+        for mid, pos, pub, rid in records(ids):
+            key = (int((pub - datetime(1970, 1, 1)).total_seconds()) // 600 * 600, rid)
+            if key not in best or (pub, mid, pos) > best[key]:
+                best[key] = (pub, mid, pos)
+        return {k: (v[1], v[2]) for k, v in best.items()}
+
+    stream = latest(kept_ids)
+    batch = latest(set(msgs))
+
+    def epoch(t):
+        return int((t - datetime(1970, 1, 1)).total_seconds())
+
+    got = {(epoch(r.window_start), r.Id): (r.message_id, r.pos) for r in lateness.latest_per_key_stream(spark, sf001).collect()}
+    assert got == stream
+    expected = {k: (stream.get(k, (None, None)), v) for k, v in batch.items() if stream.get(k) != v}
+    got = {
+        (epoch(r.window_start), r.Id): ((r.stream_message_id, r.stream_pos), (r.batch_message_id, r.batch_pos))
+        for r in lateness.late_window_corrections(spark, sf001).collect()
+    }
+    assert got == expected
+    counts = defaultdict(lambda: [0, set()])
+    for mid, pos, pub, rid in records(kept_ids):
+        c = counts[int((pub - datetime(1970, 1, 1)).total_seconds()) // 600 * 600]
+        c[0] += 1
+        c[1].add(mid)
+    got = {epoch(r.window_start): (r.records, r.messages) for r in lateness.window_counts_stream(spark, sf001).collect()}
+    assert got == {k: (v[0], len(v[1])) for k, v in counts.items()}
