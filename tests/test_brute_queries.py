@@ -443,3 +443,89 @@ def test_timestamp_format_audit(spark, sf001):
                 visit("record_messages", x, [k])
     got = {(r.source, r.path, r["class"]): r.n for r in schemas.timestamp_format_audit(spark, sf001).collect()}
     assert got == dict(counts)
+
+
+def test_insert_and_repair_outcomes(spark, sf001):
+    from test_profile_brute import REAL, _merge, kind
+
+    from tidewater.plans import inserts
+
+    schemas_ = defaultdict(dict)
+    for table, path, ftype, mode in duckdb.sql(f"select table_name, path, field_type, mode from '{sf001}/table_fields.parquet'").fetchall():
+        schemas_[table][tuple(path)] = (ftype, mode)
+    msgs = {}
+    for mid, data, attrs in duckdb.sql(
+        f"select message_id, data, attributes from '{sf001}/record_messages.parquet' order by received_at"
+    ).fetchall():
+        msgs.setdefault(mid, (bytes(data), dict(attrs) if attrs else {}))
+    outcome, unknown_rows = {}, defaultdict(list)
+    for mid, (data, attrs) in msgs.items():
+        dest = "agent_status" if attrs.get("object_type") == "agent_status" else "chat_events"
+        try:
+            text = data.decode("utf-8")
+        except UnicodeDecodeError:
+            outcome[mid] = (dest, "invalid", "bad_utf8")
+            continue
+        ok, v = _parse(text)
+        if not ok:
+            outcome[mid] = (dest, "invalid", "bad_json")
+        elif not isinstance(v, dict):
+            outcome[mid] = (dest, "invalid", "not_object")
+        else:
+            first = _first_violation(v, schemas_.get(dest, {}))
+            if first is None:
+                outcome[mid] = (dest, "loaded", None)
+            elif first[0] < 2:
+                outcome[mid] = (dest, "dead_letter", ("type_mismatch", "missing_required")[first[0]])
+            else:
+                unknown_rows[dest].append((mid, v))
+    for dest, rows in unknown_rows.items():
+        schema = schemas_.get(dest, {})
+        stats = defaultdict(lambda: {"kinds": set(), "singles": 0, "arrays": 0, "bad": 0})
+        names = defaultdict(set, {p[:-1]: set() for p in schema})
+        for p in schema:
+            names[p[:-1]].add(p[-1])
+        row_paths = {}
+
+        def visit(value, path, repeated, acc):
+            key = tuple(path)
+            k = kind(value)
+            if key not in schema:
+                s = stats[key]
+                names[key[:-1]].add(key[-1])
+                if k in REAL:
+                    s["kinds"].add(k)
+                    s["singles"] += 0 if repeated else 1
+                if not repeated and k in ("ARRAY", "EMPTY_ARRAY"):
+                    s["arrays"] += 1
+                    elems = [kind(e) for e in value]
+                    real = {e for e in elems if e in REAL}
+                    if any(e in ("ARRAY", "EMPTY_ARRAY") for e in elems) or (len(real) > 1 and _merge(real) is None):
+                        s["bad"] += 1
+                if not repeated and k not in ("NULL", "EMPTY_ARRAY", "EMPTY_RECORD"):
+                    acc.add(key)
+            if isinstance(value, dict):
+                for k2, v2 in value.items():
+                    visit(v2, path + [k2], False, acc)
+            elif isinstance(value, list):
+                for e in value:
+                    visit(e, path, True, acc)
+
+        for mid, v in rows:
+            acc = set()
+            for k2, v2 in v.items():
+                visit(v2, [k2], False, acc)
+            row_paths[mid] = acc
+        candidates = set()
+        for p, s in stats.items():
+            if not s["kinds"]:
+                continue
+            folded = [n for n in names[p[:-1]] if n.lower() == p[-1].lower()]
+            conflict = _merge(s["kinds"]) is None or (s["singles"] and s["arrays"]) or s["bad"] or len(folded) > 1
+            if not conflict:
+                candidates.add(p)
+        added = {p for p in candidates if all(p[:i] in schema or p[:i] in candidates for i in range(1, len(p)))}
+        for mid, _ in rows:
+            outcome[mid] = (dest, "loaded", None) if row_paths[mid] <= added else (dest, "dead_letter", "conflict")
+    got = {r.message_id: (r.destination, r.outcome, r.reason) for r in inserts.insert_and_repair(spark, sf001).collect()}
+    assert got == outcome
