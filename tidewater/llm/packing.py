@@ -112,7 +112,7 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, group_tokens: int = 1 <<
     """
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = np.array([end_id], "<u2").tobytes()
+        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u2").tobytes()
         next_sequence = next_group = TaskContext.get().partitionId() << 36
         names, found, size = [], [], 0
 
@@ -140,12 +140,10 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, group_tokens: int = 1 <<
             next_group += max(groups, default=-1) + 1
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at : at + 256]
-                names += [None if pd.isna(x) else int(x) for x in rows["doc_id"]]
-                new = [np.frombuffer(ids + end, "<u2") for ids in encoder(vocabulary).encode(rows["text"].tolist())]
-                found += new
-                size += sum(map(len, new))
+            for name, text in zip(batch["doc_id"], batch["text"], strict=True):
+                names.append(None if pd.isna(name) else int(name))
+                found.append(np.frombuffer(encode(text) + end, "<u2"))
+                size += len(found[-1])
                 if size >= buffer_tokens:
                     yield from flush()
                     names, found, size = [], [], 0

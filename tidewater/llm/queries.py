@@ -6,13 +6,18 @@ and digests instead of whole texts and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import contamination, packing, repetition, token_shards, toxicity
+from tidewater.llm import chat, contamination, lsh_forest, packing, repetition, surrogates, token_shards, toxicity
 from tidewater.llm.tokens import vocabulary
 from tidewater.session import scratch_path
 
+#: Surrogates differ with the key; a deployment sets its own secret here.
+SURROGATE_KEY = os.environ.get("TIDEWATER_SURROGATE_KEY", "surrogates")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -57,3 +62,25 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     weights = toxicity.fit(docs, labels.filter(_fold(4) != 2))
     return toxicity.score(docs.select("doc_id", "text"), weights).select("doc_id", (_fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
+def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with surrogates for the personal data in them."""
+    return surrogates.replace(_table(spark, folder, "documents").select("doc_id", "text"), SURROGATE_KEY)
+
+
+def formatted_chats(rows: DataFrame) -> DataFrame:
+    """Format conversations (conv_id, turn, role, text) and digest what the training text gives back."""
+    rendered = chat.render(chat.canonical(chat.gather(rows))).select("conv_id", "segments")
+    texts = rendered.select("conv_id", chat.rendered_text(F.col("segments")).alias("formatted"), chat.read_loss(F.col("segments")).alias("loss"))
+    read = texts.withColumn("turns", chat.read_turns(F.col("formatted")))
+    lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of links of each document among texts with a Jaccard similarity of 0.8 or more."""
+    return lsh_forest.similar_texts(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")

@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from tidewater.llm.hashing import HashedTexts, blocks, mixed, running
+
 #: Largest share of word characters under duplicated n-grams, by n.
 NGRAM_LIMITS = {5: 0.30, 7: 0.25, 10: 0.20}
 
@@ -22,37 +24,15 @@ LINE_LIMIT = 0.30
 
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
-BLOCK_BYTES = 1 << 21
 
 REPETITION_TYPE = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "dup_line_chars long, " + ", ".join(f"dup_{n}gram_chars long" for n in NGRAM_LIMITS) + ", base_failed boolean, kept boolean"
 )
 
-_BASE = 0x9E3779B97F4A7C15
-_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
 _SYMBOL = np.isin(np.arange(256), [*SYMBOLS])
 
 
-def _powers(base: int, size: int) -> np.ndarray:
-    """The first powers of an odd base modulo 2**64."""
-    powers = np.full(size, base % 2**64, np.uint64)
-    powers[:1] = 1
-    return powers.cumprod(dtype=np.uint64)
-
-
-def _running(values: np.ndarray) -> np.ndarray:
-    """Sums of the values before each place, and of all."""
-    sums = np.zeros(len(values) + 1, np.uint64 if values.dtype == np.uint64 else np.int64)
-    np.cumsum(values, out=sums[1:])
-    return sums
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
-    return hashes ^ hashes >> np.uint64(29)
-
-
 def _repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur twice or more."""
     ordered = np.sort(keys)
@@ -64,25 +44,14 @@ def _repeated(keys: np.ndarray) -> np.ndarray:
 
 def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     """Counts for each of the UTF-8 texts, hashed together."""
-    count = len(texts)
-    data = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-    bounds = _running(np.array([len(x) + 1 for x in texts]))
-    sums = _running((data + np.uint64(1)) * _powers(_BASE, len(data)))
-    inverses = _powers(pow(_BASE, -1, 2**64), len(data))
-    space = _SPACE[data]
-    letters = _running(~space & (data & 0xC0 != 0x80))  # code points in words so far
-
-    def hashed(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return _mixed((sums[ends] - sums[starts]) * inverses[starts])
+    count, block = len(texts), HashedTexts(texts)
+    data, bounds, letters, owner = block.data, block.bounds, block.letters, block.owner
 
     def by_text(owners: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
         return np.bincount(owners, amounts, count).astype(np.int64)
 
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    starts, ends = edges[::2], edges[1::2]  # the last byte is white space, so each word ends
-    owner = np.searchsorted(bounds, starts, "right") - 1
-    chars = letters[ends] - letters[starts]
-    out = {"n_words": by_text(owner), "word_chars": np.diff(letters[bounds]), "n_symbols": np.diff(_running(_SYMBOL[data])[bounds])}
+    chars = letters[block.ends] - letters[block.starts]
+    out = {"n_words": by_text(owner), "word_chars": np.diff(letters[bounds]), "n_symbols": np.diff(running(_SYMBOL[data])[bounds])}
 
     line_ends = np.flatnonzero(data == 10)
     line_starts = np.concatenate(([0], line_ends[:-1] + 1))
@@ -90,22 +59,16 @@ def measure(texts: list[bytes]) -> dict[str, np.ndarray]:
     full = line_chars > 0
     line_starts, line_ends, line_chars = line_starts[full], line_ends[full], line_chars[full]
     line_owner = np.searchsorted(bounds, line_starts, "right") - 1
-    keys = _mixed(hashed(line_starts, line_ends) + line_owner.astype(np.uint64))
+    keys = mixed(block.hashes(line_starts, line_ends) + line_owner.astype(np.uint64))
     first = np.zeros(len(keys), bool)
     first[np.unique(keys, return_index=True)[1]] = True
     out["n_dup_lines"] = by_text(line_owner[~first])
     out["dup_line_chars"] = by_text(line_owner[~first], line_chars[~first])
 
-    words = hashed(starts, ends)
     for n in sorted({WINDOW, *NGRAM_LIMITS}):
-        size = max(0, len(words) - n + 1)
-        rolled = np.zeros(size, np.uint64)
-        for step in range(n):
-            rolled = rolled * np.uint64(_BASE) + words[step : step + size]
-        whole = owner[:size] == owner[n - 1 :][:size]
-        at = np.flatnonzero(whole)
-        at = at[_repeated(_mixed(rolled[at] + owner[at].astype(np.uint64)))]
-        cover = np.zeros(len(words) + 1, np.int64)
+        at, rolled = block.ngrams(n)
+        at = at[_repeated(mixed(rolled + owner[at].astype(np.uint64)))]
+        cover = np.zeros(len(owner) + 1, np.int64)
         np.add.at(cover, at, 1)
         np.add.at(cover, at + n, -1)
         covered = np.cumsum(cover)[:-1] > 0
@@ -130,18 +93,12 @@ def repetition(docs: DataFrame) -> DataFrame:
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = [(x or "").encode() for x in batch["text"]]
-            at = 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and (end == at or size + len(texts[end]) <= BLOCK_BYTES):
-                    size += len(texts[end])
-                    end += 1
+            for at, end in blocks(texts):
                 out = pd.DataFrame({"doc_id": batch["doc_id"].iloc[at:end].array} | measure(texts[at:end]))
                 out["base_failed"] = (out["n_words"] < 10) | (100 * out["n_repeat_words"] > 20 * out["n_words"])
                 out["kept"] = ~out["base_failed"] & (out["dup_line_chars"] <= LINE_LIMIT * out["word_chars"])
                 for n, limit in NGRAM_LIMITS.items():
                     out["kept"] &= out[f"dup_{n}gram_chars"] <= limit * out["word_chars"]
                 yield out
-                at = end
 
     return docs.select("doc_id", "text").mapInPandas(measured, REPETITION_TYPE)

@@ -35,7 +35,7 @@ def write(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_tokens
     """Write the token shards of ``docs`` (doc_id, text). A shard closes at ``shard_tokens`` ids."""
 
     def shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        end = np.array([end_id], "<u2").tobytes()
+        encode, end = encoder(vocabulary).encode, np.array([end_id], "<u2").tobytes()
         part, before = TaskContext.get().partitionId(), 0
         names, found, size = [], [], 0
 
@@ -45,15 +45,13 @@ def write(docs: DataFrame, path: str, vocabulary: str, end_id: int, shard_tokens
             return pd.DataFrame([row], columns=["part", "before", "n_tokens", "doc_ids", "lengths", "matrix"])
 
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                rows = batch.iloc[at : at + 256]
-                for name, ids in zip(rows["doc_id"], encoder(vocabulary).encode(rows["text"].tolist()), strict=True):
-                    names.append(None if pd.isna(name) else int(name))
-                    found.append(ids + end)
-                    size += len(ids) // 2 + 1
-                    if size >= shard_tokens:
-                        yield shard()
-                        before, names, found, size = before + size, [], [], 0
+            for name, text in zip(batch["doc_id"], batch["text"], strict=True):
+                names.append(None if pd.isna(name) else int(name))
+                found.append(encode(text) + end)
+                size += len(found[-1]) // 2
+                if size >= shard_tokens:
+                    yield shard()
+                    before, names, found, size = before + size, [], [], 0
         if names:
             yield shard()
 

@@ -22,7 +22,7 @@ WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 SPACED_PIECE = re.compile(rb" ?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?![^\x20\x09-\x0D])|[\x20\x09-\x0D]")
 
 #: Cached pieces of a Python worker; the cache starts anew beyond them.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -33,13 +33,17 @@ def _byte_letters() -> dict[int, str]:
     return letters | {byte: chr(256 + place) for place, byte in enumerate(others)}
 
 
-class PieceEncoder:
-    """Encodes texts to ids of at most 16 bits with one of the byte-level vocabularies."""
+class PieceEncoder(dict):
+    """Encodes texts to ids of at most 16 bits with one of the byte-level vocabularies.
+
+    As a dictionary it maps the pieces met so far to their ids.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path} has ids of more than 16 bits")
@@ -47,65 +51,46 @@ class PieceEncoder:
             parts = json.load(file)
         #: Such vocabularies lower-case words and drop the space between them.
         self.lowers = parts["normalizer"] is not None
+        self.model = self.tokenizer.model
         self.letters = _byte_letters()
-        self.cache: dict[bytes, bytes] = {}
 
-    def _word(self, piece: bytes) -> bytes | None:
-        """Ids of a plain word, perhaps with a blank before or a mark behind; None: not plain."""
+    def __missing__(self, piece: bytes) -> bytes:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
         text = piece.decode()
-        tail = text[-1] if text[-1] in ".," else ""
-        word = text[: len(text) - len(tail)]
-        blank = word[:1] == " "
-        word = word[blank:]
-        if self.lowers and "Σ" not in word:
-            word = unicodedata.normalize("NFC", word).lower()
-        if not word.isalpha() or self.lowers and "Σ" in word:
+        ids = self[piece] = self._word(text) or self._whole(text)
+        return ids
+
+    def _word(self, text: str) -> bytes | None:
+        """Ids of a plain word, perhaps with a blank before or a mark behind; None: not plain."""
+        mark = text[-1] if text[-1] in ".," else ""
+        blank = text[0] == " "
+        word = text[blank : len(text) - len(mark)]
+        if self.lowers:
+            word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
+        if not word.isalpha() or self.lowers and ("Σ" in text or "ς" in word):  # whose small form depends on its place
             return None
-        ids = []
-        for part in (" " * blank + word, tail):
-            if part:
-                spelled = part if part.isascii() and not blank else part.encode().decode("latin-1").translate(self.letters)
-                ids += [token.id for token in self.tokenizer.model.tokenize(spelled)]
+        if blank:
+            word = " " + word
+        if blank or not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.letters)
+        ids = [token.id for token in self.model.tokenize(word)]
+        if mark:
+            ids += [token.id for token in self.model.tokenize(mark)]
         return np.array(ids, "<u2").tobytes()
 
-    def _learn(self, pieces: set[bytes]) -> None:
-        if len(self.cache) + len(pieces) > CACHED_PIECES:
-            self.cache.clear()
-        odd = []
-        for piece in pieces:
-            ids = self._word(piece)
-            if ids is None:
-                odd.append(piece)
-            else:
-                self.cache[piece] = ids
-        for piece, found in zip(odd, self._whole([piece.decode() for piece in odd]), strict=True):
-            self.cache[piece] = found
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u2").tobytes() for x in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 16-bit integers; a null text has none."""
-        out: list[bytes] = []
-        for text in texts:
-            if not text:
-                out.append(b"")
-                continue
-            if not self.lowers and not text.isascii() and WIDE_SPACE.search(text):
-                out += self._whole([text])
-                continue
-            data = text.encode()
-            pieces = data.split() if self.lowers else SPACED_PIECE.findall(data)
-            try:
-                out.append(b"".join(map(self.cache.__getitem__, pieces)))
-            except KeyError:
-                self._learn(set(pieces).difference(self.cache))
-                try:
-                    out.append(b"".join(map(self.cache.__getitem__, pieces)))
-                except KeyError:  # the cache began anew
-                    self._learn(set(pieces).difference(self.cache))
-                    out.append(b"".join(map(self.cache.__getitem__, pieces)))
-        return out
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
+
+    def encode(self, text: str | None) -> bytes:
+        """The text's ids as little-endian unsigned 16-bit integers; a null text has none."""
+        if not text:
+            return b""
+        if self.lowers:
+            return b"".join(map(self.__getitem__, text.encode().split()))
+        if not text.isascii() and WIDE_SPACE.search(text):
+            return self._whole(text)
+        return b"".join(map(self.__getitem__, SPACED_PIECE.findall(text.encode())))
 
 
 _ENCODERS: dict[str, PieceEncoder] = {}
