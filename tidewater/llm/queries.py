@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import chat, contamination, lsh_forest, packing, repetition, surrogates, token_shards, toxicity
+from tidewater.llm import chat, contamination, lsh_forest, packing, recurrent_lm, repetition, surrogates, token_shards, toxicity
 from tidewater.llm.tokens import vocabulary
 from tidewater.session import scratch_path
 
@@ -84,3 +84,8 @@ def formatted_chats(rows: DataFrame) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of each document among texts with a Jaccard similarity of 0.8 or more."""
     return lsh_forest.similar_texts(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-likelihood of every document under a model that learns from four folds out of five."""
+    return recurrent_lm.likelihoods(_table(spark, folder, "documents"), _fold(5) == 1)
