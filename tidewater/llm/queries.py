@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import chat, contamination, lsh_forest, packing, recurrent_lm, repetition, surrogates, token_shards, toxicity
+from tidewater.llm import chat, contamination, lsh_forest, packing, page_text, recurrent_lm, repetition, surrogates, token_shards, toxicity
 from tidewater.llm.tokens import vocabulary
 from tidewater.session import scratch_path
 
@@ -89,3 +89,8 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log-likelihood of every document under a model that learns from four folds out of five."""
     return recurrent_lm.likelihoods(_table(spark, folder, "documents"), _fold(5) == 1)
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
