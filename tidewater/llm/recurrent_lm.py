@@ -36,13 +36,19 @@ HIDDEN = 16
 WINDOW, LANES, TURNS = 24, 192, 3
 
 #: Words whose counts go to every task; the counts of all others are joined.
-BROADCAST_WORDS = 200_000
+BROADCAST_WORDS = 100_000
 
 #: Different words that a task counts before it passes their counts on.
 COUNTED = 500_000
 
+#: Training cuts longer documents here, so that enough of them lie side by side. Scoring doesn't.
+SEGMENT = 4096
+
+#: Tasks that average the trained weights.
+AVERAGING = 16
+
 #: Words that a task reads ahead to lay documents side by side.
-AHEAD = 1_500_000
+AHEAD = 4_000_000
 
 END = b""
 _LOWER = bytes(x + 32 if 65 <= x <= 90 else x for x in range(256))
@@ -206,6 +212,7 @@ def train_turn(documents: DataFrame, weights: Weights, rate: float) -> Weights:
         first, second = ({name: np.zeros_like(x) for name, x in own.items()} for _ in range(2))
         seen = step = 0
         for _, texts in _groups(batches):
+            texts = [x[at : at + SEGMENT] for x in texts for at in range(0, len(x), SEGMENT)]
             symbols, fresh, owners = lanes(texts, LANES)
             state = np.zeros((symbols.shape[1], HIDDEN), np.float32)
             for at in range(0, len(symbols), WINDOW):
@@ -218,16 +225,24 @@ def train_turn(documents: DataFrame, weights: Weights, rate: float) -> Weights:
                     second[name] += 0.01 * (slope**2 - second[name])
                     own[name] -= rate * (first[name] / (1 - 0.9**step)) / (np.sqrt(second[name] / (1 - 0.99**step)) + 1e-6)
         if seen:
-            yield pd.DataFrame({"seen": [seen], "weights": [b"".join(x.astype("<f4").tobytes() for x in own.values())]})
+            yield pd.DataFrame({"seen": [seen], "weights": [b"".join(x.astype("<f8").tobytes() for x in own.values())]})
 
-    total, sums = 0, 0.0
-    for seen, data in documents.select("symbols").mapInPandas(trained, "seen long, weights binary").toLocalIterator():
-        sums = sums + seen * np.frombuffer(data, "<f4").astype(np.float64)
-        total += seen
-    if not total:
+    def averaged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total, sums = 0, np.zeros(1)
+        for batch in batches:
+            for seen, data in zip(batch["seen"], batch["weights"], strict=True):
+                sums = sums + seen * np.frombuffer(data, "<f8")
+                total += seen
+        if total:
+            yield pd.DataFrame({"seen": [total], "weights": [(sums / total).tobytes()]})
+
+    kinds = "seen long, weights binary"
+    parts = documents.select("symbols").mapInPandas(trained, kinds).repartition(AVERAGING).mapInPandas(averaged, kinds).collect()
+    if not parts:
         return weights
-    parts = np.split(sums / total, np.cumsum([x.size for x in weights.values()])[:-1])
-    return {name: part.reshape(x.shape).astype(np.float32) for (name, x), part in zip(weights.items(), parts, strict=True)}
+    mean = np.average([np.frombuffer(x.weights, "<f8") for x in parts], axis=0, weights=[x.seen for x in parts])
+    cuts = np.cumsum([x.size for x in weights.values()])[:-1]
+    return {name: part.reshape(x.shape).astype(np.float32) for (name, x), part in zip(weights.items(), np.split(mean, cuts), strict=True)}
 
 
 def score(documents: DataFrame, weights: Weights) -> DataFrame:
