@@ -33,7 +33,7 @@ FREQUENT = 400
 HIDDEN = 16
 
 #: Steps of time in a window, documents side by side, and turns of training.
-WINDOW, LANES, TURNS = 24, 192, 3
+WINDOW, LANES, TURNS = 24, 384, 3
 
 #: Words whose counts go to every task; the counts of all others are joined.
 BROADCAST_WORDS = 100_000
@@ -42,7 +42,7 @@ BROADCAST_WORDS = 100_000
 COUNTED = 500_000
 
 #: Training cuts longer documents here, so that enough of them lie side by side. Scoring doesn't.
-SEGMENT = 4096
+SEGMENT = 2048
 
 #: Tasks that average the trained weights.
 AVERAGING = 16
@@ -66,14 +66,21 @@ def ending(word: bytes) -> int:
     return FREQUENT + 1 + zlib.crc32(word.rstrip(b".,")[-3:] + word[-1:] * word.endswith((b".", b","))) % (SYMBOLS - FREQUENT - 1)
 
 
-def start_weights() -> Weights:
-    """Small weights, alike in every run."""
+def start_weights(counts: np.ndarray | None = None) -> Weights:
+    """Small weights, alike in every run; with the symbols' counts, they predict these at first."""
     draw = np.random.default_rng(1)
     shapes = {
         "input": (SYMBOLS, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "bias": (3 * HIDDEN,),
         "class": (HIDDEN, CLASSES), "class_bias": (CLASSES,), "member": (CLASSES, HIDDEN, MEMBERS), "member_bias": (CLASSES, MEMBERS),
     }
-    return {name: (draw.normal(0, 0.1, shape) if "bias" not in name else np.zeros(shape)).astype(np.float32) for name, shape in shapes.items()}
+    weights = {name: (draw.normal(0, 0.1, shape) if "bias" not in name else np.zeros(shape)).astype(np.float32) for name, shape in shapes.items()}
+    if counts is not None:
+        counts = (counts + 0.5).reshape(CLASSES, MEMBERS)
+        weights["class_bias"] += np.log(counts.sum(1) / counts.sum()).astype(np.float32)
+        weights["member_bias"] += np.log(counts / counts.sum(1, keepdims=True)).astype(np.float32)
+        weights["class"] *= 0.1
+        weights["member"] *= 0.1
+    return weights
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -253,7 +260,7 @@ def score(documents: DataFrame, weights: Weights) -> DataFrame:
 
     def scored(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows, texts in _groups(batches):
-            symbols, fresh, owners = lanes(texts, 2 * LANES)
+            symbols, fresh, owners = lanes(texts, LANES)
             state, sums = np.zeros((symbols.shape[1], HIDDEN), np.float32), np.zeros(len(texts))
             for at in range(0, len(symbols), WINDOW):
                 now, owner = symbols[at : at + WINDOW], owners[at : at + WINDOW].ravel()
@@ -350,11 +357,16 @@ def likelihoods(docs: DataFrame, held_out: Column) -> DataFrame:
     docs.mapInPandas(encoded, kinds).write.parquet(f"{folder}/documents")
     documents = spark.read.parquet(f"{folder}/documents")
 
-    weights = start_weights()
+    totals = np.array([shared[x][0] for x in range(SYMBOLS)], float)
+    for word, _, count in top:
+        if word in own:
+            totals[own[word]] = count
+    weights = start_weights(totals)
     for turn in range(TURNS):
         part = documents.filter(~F.col("held_out") & (F.pmod(F.xxhash64("row"), F.lit(TURNS)) == turn))
         weights = train_turn(part, weights, rate=0.01 / (turn + 1))
-    scored = score(documents.drop("rare"), weights)
+    # Else the join could start the scoring anew when it changes its plan.
+    scored = score(documents.drop("rare"), weights).checkpoint()
 
     rare = documents.select("row", F.explode("rare").alias("word")).join(counts.select("word", "count"), "word", "left")
     rare = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("rare_logs"), F.count("count").alias("rare_known"))

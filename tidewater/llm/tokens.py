@@ -21,6 +21,9 @@ WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3
 #: A run of white space gives its last blank to the word after it.
 SPACED_PIECE = re.compile(rb" ?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?![^\x20\x09-\x0D])|[\x20\x09-\x0D]")
 
+#: A blank or none, letters, and marks or digits in ASCII.
+SPELLED = re.compile(r"( ?)([^\W\d_]+)((?:[\x21-\x40\x5B-\x60\x7B-\x7E][\x21-\x7E]*)?)")
+
 #: Cached pieces of a Python worker; the cache starts anew beyond them.
 CACHED_PIECES = 1_000_000
 
@@ -58,26 +61,28 @@ class PieceEncoder(dict):
         if len(self) >= CACHED_PIECES:
             self.clear()
         text = piece.decode()
-        ids = self[piece] = self._word(text) or self._whole(text)
+        ids = self[piece] = self._spelled(text) or self._whole(text)
         return ids
 
-    def _word(self, text: str) -> bytes | None:
-        """Ids of a plain word, perhaps with a blank before or a mark behind; None: not plain."""
-        mark = text[-1] if text[-1] in ".," else ""
-        blank = text[0] == " "
-        word = text[blank : len(text) - len(mark)]
+    def _spelled(self, text: str) -> bytes | None:
+        """Ids of a word, perhaps with a blank before and marks behind; None: of another form.
+
+        Encoders cut between letters and marks, so both are looked up on their own.
+        """
+        found = SPELLED.fullmatch(text)
+        if not found:
+            return None
+        blank, word, marks = found.groups()
         if self.lowers:
             word = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).lower()
         if not word.isalpha() or self.lowers and ("Σ" in text or "ς" in word):  # whose small form depends on its place
             return None
-        if blank:
-            word = " " + word
+        word = blank + word
+        if word != text:
+            return self[word.encode()] + (self[marks.encode()] if marks else b"")
         if blank or not word.isascii():
             word = word.encode().decode("latin-1").translate(self.letters)
-        ids = [token.id for token in self.model.tokenize(word)]
-        if mark:
-            ids += [token.id for token in self.model.tokenize(mark)]
-        return np.array(ids, "<u2").tobytes()
+        return np.array([token.id for token in self.model.tokenize(word)], "<u2").tobytes()
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u2").tobytes()
