@@ -24,11 +24,11 @@ END_MARKER = "tidewater:end-of-payload:5b1f"
 INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 # yyyy-MM-dd[T or space]HH:mm:ss[.fraction][Z or +hh:mm or -hh:mm]
-TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+TIMESTAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # yyyy-MM-dd
-DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}$"
+DATE_LAYOUT = r"^\d{4}-\d{2}-\d{2}\z"
 # yyyy-MM-dd HH:mm:ss.ffffff, the publish_time stamp written into records
-STAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}$"
+STAMP_LAYOUT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{6}\z"
 
 
 def _c(col: Column | str) -> Column:

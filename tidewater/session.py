@@ -22,17 +22,14 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when set. Only when it is unset
-    (a local session, as in tests) a fresh folder under the system temp folder is
-    set, so that ``DataFrame.checkpoint`` works.
+    Uses the cluster's ``spark.checkpoint.dir`` when set. Where it is unset, a fresh
+    folder in the warehouse is set, which all nodes share too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        import tempfile
-
-        root = tempfile.mkdtemp(prefix="tidewater-ckpt-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints/{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     else:
