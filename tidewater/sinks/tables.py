@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidewater.functions import json as J
+from tidewater.operators.autodetect import quoted
 
 
 def schema_path(table: str) -> str:
@@ -94,10 +95,19 @@ def key_of(column: str) -> str:
     return column
 
 
+def type_text(kind: T.DataType) -> str:
+    """Type text with quoted field names, so any payload key can be one."""
+    if isinstance(kind, T.ArrayType):
+        return f"array<{type_text(kind.elementType)}>"
+    if isinstance(kind, T.StructType):
+        return "struct<" + ",".join(f"{quoted(f.name)}:{type_text(f.dataType)}" for f in kind.fields) + ">"
+    return kind.simpleString()
+
+
 def typed_columns(records: DataFrame, schema: T.StructType, record: str = "record") -> list:
     """Columns of ``schema`` read from the VARIANT records; values that do not fit are NULL."""
     return [
-        F.try_variant_get(F.col(record), J.key_path(key_of(f.name)), f.dataType.simpleString()).alias(f.name)
+        F.try_variant_get(F.col(record), J.key_path(key_of(f.name)), type_text(f.dataType)).alias(f.name)
         for f in schema.fields
         if f.name not in RESERVED_COLUMNS
     ]
