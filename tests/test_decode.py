@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.operators import decode as D
-from tidewater.plans import changes
+from tidewater.plans import changes, lateness
 
 # Payloads made up for the test; several are deliberately corrupted.
 CASES = [
@@ -101,3 +101,29 @@ def test_decode_json_matches_python_on_whole_tables(spark, sf001, odd):
         expected = {mid: _python_reason(bytes(data)) for mid, data in rows}
         got = {r.message_id: (r.reason, r.kind) for r in changes.decode_json(spark, folder).collect()}
         assert got == expected
+
+
+def test_a_message_is_its_first_delivery(spark, odd):
+    """Queries agree on the messages whose deliveries disagree, whatever the partition count."""
+    rows = duckdb.sql(f"SELECT message_id, received_at, publish_time, data FROM '{odd}/change_messages.parquet'").fetchall()
+    first = {}
+    for mid, *delivery in rows:
+        first[mid] = min(first.get(mid, delivery), delivery)
+    elements, rejected = {}, set()
+    for mid, (_, _, data) in first.items():
+        reason, kind = _python_reason(data)
+        if kind != "array":
+            rejected.add((mid, None, reason or "not_array"))
+            continue
+        elements[mid] = json.loads(data)
+        rejected |= {(mid, pos, "not_object") for pos, x in enumerate(elements[mid]) if not isinstance(x, dict)}
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        got = {r.message_id: r.kind for r in changes.decode_json(spark, odd).collect()}
+        assert {mid for mid, kind in got.items() if kind == "array"} == set(elements)
+        exploded = [(r.message_id, r.pos) for r in changes.explode_changes(spark, odd).collect()]
+        assert sorted(exploded) == sorted((mid, pos) for mid, xs in elements.items() for pos in range(len(xs)))
+        assert {(r.message_id, r.pos, r.reason) for r in changes.invalid_messages(spark, odd).collect()} == rejected
+        days = lateness.record_accounting(spark, odd).collect()
+        assert sum(r.messages for r in days) == len(first)
+        assert sum(r.records for r in days) == sum(isinstance(x, dict) for xs in elements.values() for x in xs)

@@ -4,10 +4,11 @@ All steps are narrow (no shuffle): a payload is parsed once into VARIANT, and
 records stay VARIANT until a sink needs typed columns, so payload drift never
 changes a plan.
 
-Redeliveries: rows sharing a ``message_id`` carry the same payload, so they
-decode to the same records. Operators here keep every stored row; callers
-collapse redeliveries with :func:`distinct_on` after projecting to the columns
-they need, which keeps that shuffle narrow.
+Redeliveries: rows sharing a ``message_id`` are one message. Where they disagree,
+:func:`first_deliveries` keeps the first before anything is decoded; the rows left
+decode to the same records. Operators here keep every row they get; callers
+collapse copies with :func:`distinct_on` after projecting to the columns they need,
+which keeps that shuffle narrow.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.functions import time as TM
+from tidewater.session import scratch_path
 
 
 def decode_messages(messages: DataFrame, data: str = "data") -> DataFrame:
@@ -55,6 +57,30 @@ def with_delivery(df: DataFrame, keep: list[str]) -> list[str]:
     return keep + [DELIVERY] if DELIVERY in df.columns and DELIVERY not in keep else keep
 
 
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Without the rows that disagree with the first delivery of their message.
+
+    First is the least receive time, then publish time, then payload bytes, then
+    attributes. Rows equal to the first delivery stay, so messages delivered again
+    unchanged, as almost all are, never shuffle their payloads: only hashes are
+    compared. The first deliveries of the others are written as a table, whose size
+    Spark then knows when it plans the join.
+    """
+    content = ["publish_time", "data"]
+    if "attributes" in messages.columns:
+        messages = messages.withColumn("_attributes", F.array_sort(F.map_entries("attributes")))
+        content.append("_attributes")
+    hashed = messages.select("message_id", F.xxhash64(*content).alias("h"))
+    disputed = hashed.groupBy("message_id").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
+    order = F.struct("received_at", *content)
+    first = messages.join(disputed, "message_id", "left_semi").groupBy("message_id").agg(F.min(order).alias("_first"))
+    path = scratch_path(messages.sparkSession, "first-deliveries")
+    first.write.parquet(path)
+    first = messages.sparkSession.read.parquet(path)
+    kept = messages.join(first, "message_id", "left").where(F.col("_first").isNull() | F.col("_first").eqNullSafe(order))
+    return kept.drop("_first", "_attributes")
+
+
 def distinct_on(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key.
 

@@ -22,8 +22,8 @@ DAY = 86_400
 
 
 def change_messages(spark: SparkSession, tables_dir: str, attributes: bool = False) -> DataFrame:
-    """Landed change messages (every stored row) with ``message_id, publish_time, received_at, data``."""
-    return read_messages(spark, tables_dir, "change_messages", with_attributes=attributes, verify=False)
+    """Landed change messages, each as first delivered: ``message_id, publish_time, received_at, data``."""
+    return D.first_deliveries(read_messages(spark, tables_dir, "change_messages", with_attributes=attributes, verify=False))
 
 
 def record_rows(spark: SparkSession, tables_dir: str, **fields) -> DataFrame:

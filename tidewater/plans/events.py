@@ -17,7 +17,8 @@ CHAT_EVENTS = "chat_events"
 
 
 def record_messages(spark: SparkSession, tables_dir: str, attributes: bool = True) -> DataFrame:
-    return read_messages(spark, tables_dir, "record_messages", with_attributes=attributes, verify=False)
+    """Landed event messages, each as first delivered."""
+    return D.first_deliveries(read_messages(spark, tables_dir, "record_messages", with_attributes=attributes, verify=False))
 
 
 def destination(attributes: Column | str = "attributes") -> Column:

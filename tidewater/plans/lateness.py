@@ -16,6 +16,7 @@ from tidewater.functions import time as TM
 from tidewater.operators import decode as D
 from tidewater.operators import lateness as L
 from tidewater.operators import windows as W
+from tidewater.plans.changes import change_messages
 from tidewater.plans.changes import latest_per_key as batch_latest_per_key
 from tidewater.sources import read_messages
 
@@ -60,15 +61,15 @@ def watermark_delay_sweep(spark: SparkSession, tables_dir: str, delays: tuple[in
 
 
 def on_time_rows(spark: SparkSession, tables_dir: str, delay_minutes: int = 10) -> DataFrame:
-    """The stored rows a stream with that watermark keeps, payload included."""
+    """The rows a stream with that watermark keeps, payload included, each message as first kept."""
     rows = L.late_rows(_rows_with_watermark(spark, tables_dir, with_data=True), delay_minutes * 60)
-    return rows.where(~F.col("late")).select("message_id", "publish_time", "received_at", "data")
+    return D.first_deliveries(rows.where(~F.col("late")).select("message_id", "publish_time", "received_at", "data"))
 
 
 def latest_per_key_stream(spark: SparkSession, tables_dir: str, minutes: float = 10, delay_minutes: int = 10) -> DataFrame:
     """Final result of the streaming keep-latest job: late rows dropped, every window closed.
 
-    The streaming job itself is :func:`tidewater.streaming.jobs.latest_per_key_stream`;
+    The streaming job itself is :func:`tidewater.streaming.windowed.latest_per_key_stream_job`;
     this replays its result over stored rows.
     """
     seconds = TM.window_seconds(minutes)
@@ -122,7 +123,7 @@ def record_accounting(spark: SparkSession, tables_dir: str, minutes: float = 10,
     rows = L.late_rows(_rows_with_watermark(spark, tables_dir), delay_minutes * 60)
     msg_late = rows.groupBy("message_id").agg(F.bool_and("late").alias("msg_late"))
 
-    msgs = read_messages(spark, tables_dir, "change_messages", with_attributes=False, verify=False)
+    msgs = change_messages(spark, tables_dir)
     decoded = D.decode_messages(msgs)
     elements = F.when(F.col("kind") == "array", J.as_array("value"))
     per_message = D.distinct_on(

@@ -28,7 +28,7 @@ RESERVED_NAMES = ("dt", "window", "load_id", "publish_time")
 
 def change_depth(spark: SparkSession, tables_dir: str) -> int:
     """Deepest JSON nesting among change payloads (one more than their records), from the raw text."""
-    msgs = change_messages(spark, tables_dir).select(F.col("data").cast("string").alias("t"))
+    msgs = read_table(spark, tables_dir, "change_messages", columns=["data"]).select(F.col("data").cast("string").alias("t"))
     return P.max_text_depth(msgs.where(F.is_valid_utf8("t")), "t")
 
 

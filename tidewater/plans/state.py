@@ -29,8 +29,7 @@ def current_state_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current state per chat: the newest change when not older than the loaded row, else the loaded row.
 
     Both sides are reduced to one row per Id by partial aggregates before they
-    meet, so the join has no hot key. See :mod:`tidewater.sinks.state` for the
-    merge into the state table.
+    meet, so the join has no hot key.
     """
     seed = W.latest_per_key(
         loaded_records(spark, tables_dir).select("Id", "publish_time", "load_id", "Status"),
