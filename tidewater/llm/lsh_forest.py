@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import in_small_batches
 from tidewater.llm.hashing import HashedTexts, blocks, mixed
 from tidewater.session import scratch_path
 
@@ -153,7 +154,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
 
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     path = scratch_path(spark, "signatures")
-    docs.mapInPandas(signed, "doc_id long, text_key long, content binary, labels binary").write.parquet(path)
+    in_small_batches(docs).mapInPandas(signed, "doc_id long, text_key long, content binary, labels binary").write.parquet(path)
     rows = spark.read.parquet(path)
     texts = rows.filter("content IS NOT NULL").groupBy("content").agg(
         F.min(F.struct("doc_id", "text_key")).alias("sample"), F.min("labels").alias("labels")

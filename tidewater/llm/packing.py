@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from tidewater.llm.batches import in_small_batches
 from tidewater.llm.tokens import encoder
 
 #: Lengths of sequences, the longest first; each is half of the one before.
@@ -149,4 +150,4 @@ def pack(docs: DataFrame, vocabulary: str, end_id: int, group_tokens: int = 1 <<
                     names, found, size = [], [], 0
         yield from flush()
 
-    return docs.select("doc_id", "text").mapInPandas(packed, PACKED_TYPE)
+    return in_small_batches(docs.select("doc_id", "text")).mapInPandas(packed, PACKED_TYPE)

@@ -9,6 +9,7 @@ although nobody marked them.
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.batches import in_small_batches
+
 SENTENCE = re.compile(rb"[.!?\n]+(?=\s|$)|\n")
 WORD = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -35,9 +38,9 @@ SAMPLE = 12_000
 CACHED_WORDS = 300_000
 
 
-def _sentences(text: str | None) -> list[list[bytes]]:
-    """Lower-case words of each sentence that has any."""
-    return [found for x in SENTENCE.split((text or "").encode().lower()) if (found := WORD.findall(x))]
+def _sentences(text: str | None) -> Iterator[set[bytes]]:
+    """Different lower-case words of each sentence that has any, one sentence at a time."""
+    return filter(None, (set(WORD.findall(x)) for x in SENTENCE.split((text or "").encode().lower())))
 
 
 def _buckets(word: bytes) -> list[int]:
@@ -46,6 +49,20 @@ def _buckets(word: bytes) -> list[int]:
     return [zlib.crc32(x) % BUCKETS for x in ([word, b"^" + stem] if stem != word else [word])]
 
 
+class _WordWeights(dict):
+    """A word's weight with its stem's, kept for the words met so far."""
+
+    def __init__(self, weights: np.ndarray):
+        super().__init__()
+        self.weights = weights
+
+    def __missing__(self, word: bytes) -> float:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        weight = self[word] = float(self.weights[_buckets(word)].sum())
+        return weight
+
+
 def _noisy_or(log_rest: np.ndarray) -> np.ndarray:
     return -np.expm1(log_rest)
 
@@ -60,7 +77,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, passes: int =
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [[np.array([b for w in set(x) for b in _buckets(w)], "<u4") for x in _sentences(text)] for text in batch["text"]]
+            rows = [[np.array([b for w in x for b in _buckets(w)], "<u4") for x in _sentences(text)] for text in batch["text"]]
             yield pd.DataFrame({
                 "toxic": batch["toxic"], "buckets": [b"".join(x.tobytes() for x in row) for row in rows],
                 "sizes": [np.array([len(x) for x in row], "<u4").tobytes() for row in rows],
@@ -111,21 +128,14 @@ def score(docs: DataFrame, weights: np.ndarray, threshold: float = 0.3) -> DataF
     kinds = ", ".join(f"`{x.name}` {x.dataType.simpleString()}" for x in docs.schema)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weight, cache = model.value, {}
-        bias = float(weight[-1])
+        bias, words = float(model.value[-1]), _WordWeights(model.value)
         for batch in batches:
             scores, places = [], []
             for text in batch["text"]:
-                sentences = [set(x) for x in _sentences(text.as_py())]
-                new = set().union(*sentences).difference(cache)
-                if len(cache) + len(new) > CACHED_WORDS:
-                    cache.clear()
-                    new = set().union(*sentences)
-                cache.update((word, float(weight[_buckets(word)].sum())) for word in new)
-                margins = np.array([sum(map(cache.__getitem__, x)) for x in sentences]) + bias
+                margins = np.array([math.fsum(map(words.__getitem__, x)) for x in _sentences(text.as_py())]) + bias
                 scores.append(float(_noisy_or(-np.logaddexp(0, margins).sum())))
                 places.append(np.flatnonzero(1 / (1 + np.exp(-margins)) >= threshold).tolist())
             columns = [pa.array(scores, pa.float64()), pa.array([int(x >= threshold) for x in scores], pa.int32()), pa.array(places, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*names, "score", "predicted", "offending"])
 
-    return docs.mapInArrow(scored, f"{kinds}, score double, predicted int, offending array<int>")
+    return in_small_batches(docs).mapInArrow(scored, f"{kinds}, score double, predicted int, offending array<int>")
