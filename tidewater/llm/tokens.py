@@ -8,7 +8,6 @@ different piece is encoded once, and the ids are joined. The result equals
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import unicodedata
@@ -25,7 +24,7 @@ SPACED_PIECE = re.compile(rb" ?[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+(?![^\x20\x09-\
 SPELLED = re.compile(r"( ?)([^\W\d_]+)((?:[\x21-\x40\x5B-\x60\x7B-\x7E][\x21-\x7E]*)?)")
 
 #: Cached pieces of a Python worker; the cache starts anew beyond them.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 
 
 def _byte_letters() -> dict[int, str]:
@@ -50,10 +49,8 @@ class PieceEncoder(dict):
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.get_vocab_size() > 1 << 16:
             raise ValueError(f"{path} has ids of more than 16 bits")
-        with open(path, encoding="utf-8") as file:
-            parts = json.load(file)
         #: Such vocabularies lower-case words and drop the space between them.
-        self.lowers = parts["normalizer"] is not None
+        self.lowers = self.tokenizer.normalizer is not None
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
 
