@@ -132,13 +132,14 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, trees: int = TREES) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): doc_id, text_key, class_id and n_links.
-
-    ``class_id`` is the least doc_id among all texts that links chain together, and ``n_links``
-    the number of different texts that are similar to this one; copies share both.
-    ``text_key`` is xxhash64(text). Texts without words, null ones too, are similar to none and
-    form classes of their own; rows that repeat a doc_id keep their own texts' classes; other
-    columns are left out.
+    """For each row of ``docs`` (doc_id, text): doc_id, text_key, class_id, class_text and n_links.
+
+    ``text_key`` is xxhash64(text). ``class_id`` and ``class_text`` are the least doc_id, null
+    after all others, and its text_key among all texts that links chain together. Only both
+    tell classes apart, as unrelated texts may have the same doc_id or none. ``n_links`` is the
+    number of different texts that are similar to this one; copies share it. Texts without
+    words, null ones too, are similar to none and form classes of their own; other columns are
+    left out.
     """
     spark, length = docs.sparkSession, matched_prefix(similarity, recall, trees)
 
@@ -157,7 +158,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
     in_small_batches(docs).mapInPandas(signed, "doc_id long, text_key long, content binary, labels binary").write.parquet(path)
     rows = spark.read.parquet(path)
     texts = rows.filter("content IS NOT NULL").groupBy("content").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("sample"), F.min("labels").alias("labels")
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("sample"), F.min("labels").alias("labels")
     )
 
     places = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
@@ -183,21 +184,25 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
 
     links = found.groupBy("content").agg(F.sum("links").alias("n_links"))
     roots = components(found.select(F.col("content").alias("a"), F.col("chained").alias("b")))
-    known = texts.select("content", "sample.doc_id").join(roots.withColumnRenamed("node", "content"), "content", "left").join(links, "content", "left")
+    known = texts.select("content", "sample").join(roots.withColumnRenamed("node", "content"), "content", "left").join(links, "content", "left")
     known = known.withColumn("root", F.coalesce("root", "content"))
-    classes = known.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    known = known.join(classes, "root").select("content", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = known.groupBy("root").agg(F.min("sample").alias("least"))
+    least = F.col("least.doc_id").alias("class_id"), F.col("least.text_key").alias("class_text")
+    known = known.join(classes, "root").select("content", *least, F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    wordless = F.col("content").isNull()
     return rows.join(known, "content", "left").select(
-        "doc_id", "text_key", F.when(F.col("content").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "doc_id", "text_key", F.when(wordless, F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(wordless, F.col("text_key")).otherwise(F.col("class_text")).alias("class_text"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
 
 
 def distinct_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999) -> DataFrame:
     """``docs`` with one document of each class of similar texts, the one with the least doc_id.
 
-    Rows that repeat both doc_id and text are one document and stay together.
+    A document without an id stands for its class only where no other has one. Rows that repeat
+    both doc_id and text are one document and stay together.
     """
-    classes = similar_texts(docs, similarity, recall).filter(F.col("doc_id").eqNullSafe(F.col("class_id")))
-    kept = classes.select(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__text"), "class_id").groupBy("__doc", "class_id").agg(F.min("__text").alias("__text"))
+    first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_text"))
+    kept = similar_texts(docs, similarity, recall).filter(first).select(F.col("doc_id").alias("__doc"), F.col("text_key").alias("__text"))
     same = F.col("doc_id").eqNullSafe(F.col("__doc")) & (F.xxhash64("text") == F.col("__text"))
-    return docs.join(kept.select("__doc", "__text"), same, "left_semi")
+    return docs.join(kept, same, "left_semi")

@@ -83,7 +83,7 @@ def formatted_chats(rows: DataFrame) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of links of each document among texts with a Jaccard similarity of 0.8 or more."""
-    return lsh_forest.similar_texts(_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links")
+    return lsh_forest.similar_texts(_table(spark, folder, "documents")).select("doc_id", "class_id", "class_text", "n_links")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
