@@ -18,37 +18,93 @@ from pyspark.sql import functions as F
 
 #: Common given names by script and gender, and surnames by script.
 NAMES = {
-    "latin_female": "Alice Anna Carla Carmen Charlotte Clara Elena Elisabeth Emma Hannah Ines Julia Laura Lucia Marie Mary Nora Petra Sarah Sophie",
-    "latin_male": "Andreas Carlos David Felix Henri James Javier John Jules Karl Louis Lukas Martin Michael Miguel Pablo Paul Peter Robert Thomas",
-    "cyrillic_female": "Анна Вера Дарья Елена Ирина Мария Надежда Наталья Ольга Светлана",
-    "cyrillic_male": "Алексей Борис Виктор Дмитрий Иван Михаил Николай Олег Павел Сергей",
+    "latin_female": (
+        "Abigail Alejandra Alexandra Alice Alicia Amanda Amelia Amy Ana Andrea Angela Anja Anna Anne Antonia Ashley Barbara Beatriz "
+        "Brigitte Camille Carla Carmen Carol Caroline Catherine Charlotte Chloe Christine Claire Clara Claudia Cristina Daniela "
+        "Deborah Diana Donna Dorothy Elena Elisabeth Elizabeth Ella Emily Emma Esther Eva Evelyn Franziska Gabriela Grace Hannah "
+        "Hannelore Heather Heike Helen Helena Ines Inge Isabel Isabella Isabelle Jacqueline Jane Janet Jennifer Jessica Joan Johanna "
+        "Judith Julia Julie Karen Katharina Katherine Kathleen Kelly Kimberly Laura Lea Lena Leonie Linda Lisa Louise Lucia Lucy Manon "
+        "Margaret Maria Marie Martha Martina Mary Megan Melissa Mia Michelle Monica Monika Nadine Nancy Natalie Nathalie Nicole Nora "
+        "Olivia Pamela Patricia Paula Petra Rachel Raquel Rebecca Renate Rosa Ruth Sabine Samantha Sandra Sara Sarah Sharon Silvia "
+        "Sofia Sophia Sophie Stephanie Susan Susanne Teresa Theresa Ursula Valentina Valerie Vanessa Virginie Wendy Yolanda Zoe"
+    ),
+    "latin_male": (
+        "Aaron Adam Alain Alan Albert Alejandro Alexander Alfred Andreas Andrew Andrés Anthony Antoine Antonio Arthur Benjamin Bernd "
+        "Brian Bruno Carlos Charles Christian Christopher Claude Daniel David Dennis Diego Dieter Donald Douglas Edward Emil Enrique "
+        "Eric Ethan Etienne Fabian Felipe Felix Fernando Finn Florian Francisco Frank François Friedrich Fritz Gary Georg George "
+        "Gerald Gerhard Gregory Guillaume Günter Hans Harry Heinrich Helmut Henri Henry Hugo Ian Ignacio Jack Jacob James Jan Jason "
+        "Javier Jean Jeffrey Jeremy Joachim Johannes John Jonas Jonathan Jorge Joseph Joshua José Juan Jules Julian Julien Justin "
+        "Jürgen Karl Kenneth Kevin Klaus Larry Leon Liam Louis Lucas Luis Lukas Manuel Marc Marcel Marco Mario Mark Markus Martin "
+        "Matthew Matthias Max Maximilian Michael Miguel Nathan Nicholas Nicolas Noah Oliver Olivier Oscar Otto Pablo Patrick Paul "
+        "Pedro Peter Philip Philipp Philippe Pierre Rafael Ralf Raymond Ricardo Richard Robert Roger Ronald Ryan Samuel Scott "
+        "Sebastian Sergio Simon Stefan Stephen Steven Theodore Thomas Tim Timothy Tobias Tom Tyler Victor Vincent Walter Werner "
+        "William Wolfgang Xavier"
+    ),
+    "cyrillic_female": (
+        "Александра Алина Алла Анастасия Анна Валентина Валерия Вера Вероника Виктория Галина Дарья Евгения Екатерина Елена Елизавета "
+        "Зоя Инна Ирина Карина Кристина Ксения Лариса Людмила Маргарита Марина Мария Надежда Наталья Нина Оксана Ольга Полина Раиса "
+        "Светлана София Тамара Татьяна Юлия Яна"
+    ),
+    "cyrillic_male": (
+        "Александр Алексей Анатолий Андрей Антон Артём Борис Вадим Валерий Василий Виктор Владимир Владислав Вячеслав Геннадий Георгий "
+        "Григорий Даниил Денис Дмитрий Евгений Егор Иван Игорь Илья Кирилл Константин Леонид Максим Михаил Никита Николай Олег Павел "
+        "Пётр Роман Руслан Семён Сергей Станислав Степан Тимофей Фёдор Юрий Ярослав"
+    ),
     "latin_surname": "Becker Bernard Brown Diaz Dubois Fischer Garcia Hall Jones Keller Lambert Lopez Martinez Moreau Navarro Schmidt Smith Taylor Walker Weber",
     "cyrillic_surname": "Белов Волков Зайцев Козлов Кузнецов Лебедев Морозов Новиков Орлов Соколов",
     "cyrillic_surname_female": "Белова Волкова Зайцева Козлова Кузнецова Лебедева Морозова Новикова Орлова Соколова",
 }
-TITLES = "Mr Mrs Ms Miss Dr Herr Frau Monsieur Madame Mme Sr Sra"
+TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Sr Sra Señor Señora"
+
+#: How keys of common services start; surrogates start alike.
+KEY_STARTS = r"(?:A[KS]IA|AIza|eyJ|gh[oprsu]_|github_pat_|glpat-|hf_|npm_|sk-|[prs]k_(?:live|test)_|xox[a-z]-)"
+
+#: What a secret is called in front of its value.
+SECRET_NAMES = r"(?iu:password|passwd|passphrase|pwd|token|secret|api[_-]?key|passwort|kennwort|contraseña|mot de passe|пароль)|(?<!\p{L})key|Key|KEY"
 
 #: Letters and digits are exchanged within these sets, so case and script stay.
 HEXADECIMAL = ("0123456789", "abcdef", "ABCDEF")
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ")
 
-_GIVEN = "|".join(name for kind in NAMES if not kind.endswith(("surname", "surname_female")) for name in NAMES[kind].split())
+
+def _any(words: list[str]) -> str:
+    """A pattern for any of the words that looks at the first letter once."""
+    starts = sorted({x[0] for x in words})
+    return "|".join(f"{start}(?:{'|'.join(x[1:] for x in words if x[0] == start)})" for start in starts)
+
+
+_GIVEN = _any([name for kind in NAMES if "surname" not in kind for name in NAMES[kind].split()])
 _TITLES = TITLES.replace(" ", "|")
+_BETWEEN = r"(?:\p{Lu}\. )?(?:(?:van|von|de|del|di|da) )?(?:(?:der|den|la) )?"
+_SURNAME = r"(?:Mc|Mac|[OD]['’])?\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?(?!\p{L})"
+_HEX = "[0-9a-fA-F]{1,4}"
+_END = r"(?![\p{L}\p{N}])"
 
 #: Patterns by kind, in order of precedence. All start where a word may start, and names with
 #: a capital: most places of a text are dismissed at a glance.
 PATTERNS = {
     "email": r"(?<![._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "address": r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\d)",
+    "address_v6": rf"(?={_HEX}:)(?=[a-fA-F:]*\d)(?:(?:{_HEX}:){{7}}{_HEX}|{_HEX}(?::{_HEX}){{0,6}}::(?:{_HEX}(?::{_HEX}){{0,6}})?)(?![\p{{L}}\p{{N}}:])",
+    "key": rf"(?=[A-Zeghnprsx]){KEY_STARTS}[\w-]{{16,}}(?:\.[\w-]+)*",
+    "named_secret": rf"(?<=[:=][\"' ]{{0,2}}|\bis )(?<=(?:{SECRET_NAMES})[\"']? ?(?:[:=]|is) ?[\"']?)(?=[^\s\"'<>,;]*\d)[^\s\"'<>,;]{{5,}}[^\s\"'<>,;.:!?)]",
     "phone": r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}(?![\p{L}\p{N}])|\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
+    "national_phone": (
+        r"(?<!-)(?:(?:1[ .-])?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}|0\d(?:[ .-]?\d\d){4}|0\d{1,4}[ /-]\d{3,4}[ -]\d{3,5}"
+        r"|0\d{1,4}[ /-]\d{5,9}|8[ -]?\(?\d{3}\)?[ -]?\d{3}-\d\d-\d\d)(?![\p{L}\p{N}]|[ -]\d)"
+    ),
     "secret": r"(?=[a-fA-F]*\d)(?=\d*[a-fA-F])[0-9a-fA-F]{24,}(?![\p{L}\p{N}])",
+    "encoded_secret": rf"(?<![/.])(?=[A-Za-z0-9+/]{{32}})(?=[A-Za-z+/]*\d)(?=[a-z0-9+/]*[A-Z])(?=[A-Z0-9+/]*[a-z])[A-Za-z0-9+/]{{32,}}={{0,2}}{_END}",
     "number": r"(?<!-)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7})(?![\p{L}\p{N}])",
-    "name": rf"(?=\p{{Lu}})(?:(?:{_GIVEN})(?= \p{{Lu}}\p{{L}})|(?<=(?<!\p{{L}})(?:{_GIVEN}|{_TITLES})\.? )\p{{Lu}}\p{{Ll}}+(?:-\p{{Lu}}\p{{Ll}}+)?(?!\p{{L}}))",
+    "name": (
+        rf"(?=\p{{Lu}})(?:(?:{_GIVEN})(?= {_BETWEEN}\p{{Lu}}[\p{{L}}'’])"
+        rf"|(?<=(?<!\p{{L}})(?:(?:{_GIVEN}) {_BETWEEN}|(?:{_GIVEN}|{_TITLES})\.? )){_SURNAME})"
+    ),
 }
 PATTERN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(PATTERNS.values())})"
 
 #: Kinds told from the entity alone; what is left are given names and surnames.
-_FORMS = {"email": "@", "address": r"^(\d{1,3}\.){3}\d{1,3}$", "phone": r"^[+(]", "secret": "^[0-9a-fA-F]{24,}$", "number": r"\d"}
+_FORMS = {"email": "@", "address": r"^(\d{1,3}\.){3}\d{1,3}$", "address_v6": r"^[0-9a-fA-F]+:[0-9a-fA-F]*:[0-9a-fA-F:]*$", "key": f"^{KEY_STARTS}", "phone": r"^[+(]|^0[\d ./-]+$", "secret": "^[0-9a-fA-F]{24,}$", "number": r"\d"}
 
 
 def entities(text: Column) -> Column:
@@ -77,7 +133,10 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
     domain, ending = F.substring_index(parts[1], ".", 1), F.regexp_extract(parts[1], r"(\..*)$", 1)
     email = F.concat(_scrambled(parts[0], seed), F.lit("@"), _scrambled(domain, F.sha2(F.concat(F.lit(key), parts[1]), 256)), ending)
     address = F.concat_ws(".", F.lit("10"), *(_draw(seed, place, 256).cast("string") for place in range(3)))
-    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ (-]))?", 0)
+    address_v6 = F.concat(F.lit("fd"), F.substring(seed, 1, 2), *(F.concat(F.lit(":"), F.substring(seed, 4 * place, 4)) for place in range(1, 8)))
+    start = F.regexp_extract(entity, f"^{KEY_STARTS}", 0)
+    service_key = F.concat(start, _scrambled(F.substring(entity, F.length(start) + 1, F.length(entity)), seed))
+    country = F.regexp_extract(entity, r"^(\+\d{1,3}(?=[ (-])|0)?", 0)
     phone = F.concat(country, _scrambled(F.substring(entity, F.length(country) + 1, F.length(entity)), seed))
 
     def name(kind: str) -> Column:
@@ -91,6 +150,7 @@ def surrogate(entity: Column, key: str, attempt: Column) -> Column:
             names = F.when(F.array_contains(F.split(F.lit(NAMES[kind]), " "), entity), name(kind)).otherwise(names)
     return (
         F.when(entity.rlike(_FORMS["email"]), email).when(entity.rlike(_FORMS["address"]), address)
+        .when(entity.rlike(_FORMS["address_v6"]), address_v6).when(entity.rlike(_FORMS["key"]), service_key)
         .when(entity.rlike(_FORMS["phone"]), phone).when(entity.rlike(_FORMS["secret"]), _scrambled(entity, seed, HEXADECIMAL))
         .when(entity.rlike(_FORMS["number"]), _scrambled(entity, seed)).otherwise(names)
     )
