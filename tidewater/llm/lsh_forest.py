@@ -1,9 +1,9 @@
-"""Near-duplicate texts by an LSH forest of MinHash signatures, verified exactly.
+"""Near-duplicate texts by bands of MinHash signatures, verified exactly.
 
-Texts are compared by their sets of five-word shingles. Each tree of the forest orders all
-texts by an own sequence of MinHash values, so similar texts share a prefix in some trees.
-Starting from whole signatures, the matched prefix is shortened until a pair at the wanted
-similarity shares one in some tree with the target probability; only that much is hashed.
+Texts are compared by their sets of five-word shingles. Each tree has an own sequence of
+MinHash values, so similar texts share a prefix in some trees. All prefixes have one length,
+the longest at which a pair at the wanted similarity shares one in some tree with the target
+probability; texts with equal prefixes are grouped, and no tree is built.
 
 Texts with one set of shingles count as one text throughout. All others that share a prefix
 are compared in blocks of bounded size by their whole sets. A pair that meets in several
