@@ -21,8 +21,11 @@ from tidewater.llm.labelled_pages import MAIN, OTHER, labelled_pages
 
 PAGES = 400
 
-#: Elements whose text is no text of the page.
-HIDDEN = "script|style|title|noscript|template|textarea|select|svg|iframe|object"
+#: Elements of raw text that is no text of the page; without an end tag they reach to its end.
+HIDDEN = "script|style|title|noscript|textarea|iframe"
+
+#: Elements with tags inside, whose text is none of the page either. Without an end tag they hide nothing.
+HIDDEN_TREES = frozenset("template select svg object".split())
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|$)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
     re.DOTALL | re.IGNORECASE,
@@ -48,7 +51,7 @@ class Block:
 def blocks(page: str) -> list[Block]:
     """Blocks with text, in page order. ``path`` has the tags and class names above each."""
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    stack: list[tuple[str, tuple[str, ...], tuple | None]] = [("", (), None)]  # last, what to return to after a hidden tree
     texts: list[str] = []
     linked = link = 0
 
@@ -71,6 +74,16 @@ def blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
+        if tag in HIDDEN_TREES:
+            if not token[2]:
+                if tag != "svg" or not token[4].endswith("/"):
+                    stack.append((tag, stack[-1][1], (len(found), texts.copy(), linked, link)))
+                continue
+            place = next((x for x in range(len(stack) - 1, 0, -1) if stack[x][0] == tag), 0)
+            if place:
+                size, texts[:], linked, link = stack[place][2]
+                del found[size:], stack[place:]
+            continue
         if tag in INLINE:
             if tag == "a":
                 link = not token[2]
@@ -85,11 +98,11 @@ def blocks(page: str) -> list[Block]:
                 if stack[place][0] == tag:
                     del stack[place:]
                     break
-        elif tag not in EMPTY:
+        elif tag not in EMPTY and not (token[4].endswith("/") and any(x[0] == "svg" for x in stack)):
             if tag in SIBLINGS and SIBLINGS.get(stack[-1][0]) == SIBLINGS[tag] or stack[-1][0] == "p":
                 stack.pop()
             names = [part for x in NAMES.findall(token[4].lower()) for part in PART.findall(x)] if token[4] else []
-            stack.append((tag, (*stack[-1][1], tag, *("." + x for x in names))))
+            stack.append((tag, (*stack[-1][1], tag, *("." + x for x in names)), None))
     texts.append(page[at:])
     close()
     return found
