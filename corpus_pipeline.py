@@ -8,6 +8,8 @@ costs the work of one stage at most.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,16 @@ def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _with_own_columns(docs: DataFrame, results: set[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What the step keeps, with the columns of ``docs``, also those named like a result of the step."""
+    clashes = {x: f"__kept_{x}" for x in docs.columns if x.lower() in results}
+    return step(docs.withColumnsRenamed(clashes)).select(*(F.col(f"`{clashes.get(x, x)}`").alias(x) for x in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity model, trained on all labels, does not reject."""
     weights = toxicity.fit(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    columns = [F.col(f"`{x}`") for x in docs.columns]
-    return toxicity.score(docs, weights).filter("predicted = 0").select(*columns)
+    return _with_own_columns(docs, {"score", "predicted", "offending"}, lambda x: toxicity.score(x, weights).filter("predicted = 0"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -41,7 +48,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Surrogates for the personal data in all documents."""
-    return _measured(surrogates.replace(docs, SURROGATE_KEY).drop("n_entities"))
+    return _measured(_with_own_columns(docs, {"n_entities"}, lambda x: surrogates.replace(x, SURROGATE_KEY)))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
