@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import chat, contamination, lsh_forest, packing, page_text, recurrent_lm, repetition, surrogates, token_shards, toxicity
+from tidewater.llm import alignment, chat, contamination, lsh_forest, merkle, packing, page_text, quality, recurrent_lm, repetition, surrogates, token_shards, toxicity
 from tidewater.llm.tokens import vocabulary
 from tidewater.session import scratch_path
 
@@ -94,3 +94,31 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return page_text.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the Merkle manifest of all documents and check a copy against it, where every other text lost its line ends."""
+    docs, path = _table(spark, folder, "documents"), scratch_path(spark, "manifest")
+    merkle.write(docs, path)
+    changed = docs.filter((_fold(2) == 0) & F.col("text").contains("\n"))
+    changed = changed.select(merkle.leaf_digest().alias("leaf"), merkle.leaf_digest(text=F.translate("text", "\n", "")).alias("found")).distinct()
+    proofs = merkle.proofs(spark, path).select("doc_id", *(F.lower(F.hex(x)).alias(x) for x in ("leaf", "subroot", "root")), "path")
+    root = merkle.folded(F.coalesce("found", "leaf"), F.col("path"))
+    read = proofs.join(changed, "leaf", "left").withColumn("folded_root", root)
+    return read.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the labels of two folds out of three."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    model = quality.fit(docs, labels.filter(_fold(3) != 1), metadata=("n_chars",))
+    scores = quality.score(docs.select("doc_id", "text", "n_chars"), model, metadata=("n_chars",))
+    return scores.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two vocabularies over all documents, and compare the links with those of the whole corpus."""
+    found = alignment.link_scores(_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -27,7 +27,7 @@ SPELLED = re.compile(r"( ?)([^\W\d_]+)((?:[\x21-\x40\x5B-\x60\x7B-\x7E][\x21-\x7
 CACHED_PIECES = 500_000
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level vocabularies write for each byte."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {byte: chr(byte) for byte in printable}
@@ -38,10 +38,11 @@ def _byte_letters() -> dict[int, str]:
 class PieceEncoder(dict):
     """Encodes texts to ids of at most 16 bits with one of the byte-level vocabularies.
 
-    As a dictionary it maps the pieces met so far to their ids.
+    As a dictionary it maps the pieces met so far to their ids. With ``plain``, the strings
+    of special tokens inside texts are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -51,8 +52,11 @@ class PieceEncoder(dict):
             raise ValueError(f"{path} has ids of more than 16 bits")
         #: Such vocabularies lower-case words and drop the space between them.
         self.lowers = self.tokenizer.normalizer is not None
+        self.tokenizer.encode_special_tokens = plain
+        #: Strings that are tokens of their own; the encoder parts a text there before anything else.
+        self.controls = [] if plain else [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= CACHED_PIECES:
@@ -88,6 +92,8 @@ class PieceEncoder(dict):
         """The text's ids as little-endian unsigned 16-bit integers; a null text has none."""
         if not text:
             return b""
+        if any(x in text for x in self.controls):
+            return self._whole(text)
         if self.lowers:
             return b"".join(map(self.__getitem__, text.encode().split()))
         if not text.isascii() and WIDE_SPACE.search(text):
@@ -95,14 +101,14 @@ class PieceEncoder(dict):
         return b"".join(map(self.__getitem__, SPACED_PIECE.findall(text.encode())))
 
 
-_ENCODERS: dict[str, PieceEncoder] = {}
+_ENCODERS: dict[tuple[str, bool], PieceEncoder] = {}
 
 
-def encoder(path: str) -> PieceEncoder:
+def encoder(path: str, plain: bool = False) -> PieceEncoder:
     """The worker's encoder for a vocabulary file, kept from task to task."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = PieceEncoder(path)
-    return _ENCODERS[path]
+    if (path, plain) not in _ENCODERS:
+        _ENCODERS[path, plain] = PieceEncoder(path, plain)
+    return _ENCODERS[path, plain]
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
