@@ -67,7 +67,15 @@ def test_runs_are_as_long_as_the_ends_agree():
         other = ends[draw.random(60) < 0.97]
         at_a, at_b = draw.integers(0, 40, 2)
         same = next((x for x, (a, b) in enumerate(zip(ends[at_a:], other[at_b:], strict=False)) if a != b), min(60 - at_a, len(other) - at_b))
-        assert alignment.shared_run(ends.astype("<u4").tobytes(), other.astype("<u4").tobytes(), int(at_a), int(at_b)) == same
+        assert alignment.shared_run([*ends.tolist(), -1], [*other.tolist(), -2], at_a, at_b) == same
+
+
+def test_cached_pieces_equal_the_library():
+    own = alignment.PieceIds(vocabulary("piece_bpe_32k.model"))
+    parts = ["▁", "\n", " ", "   ", "\t", "a", "Word", "'s", "12", "é", "\xa0", "$$", "<s>", "кот", "\U0001f600"]
+    draw = np.random.default_rng(5)
+    for text in ("", " ", "a ", *("".join(draw.choice(parts, size)) for size in draw.integers(1, 12, 1500))):
+        assert own.encode(text) == own.model.encode(text) or not text, text
 
 
 def test_empty_table(table):

@@ -12,8 +12,10 @@ that link it; ``link_scores`` tells how common a document's links are in the who
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import accumulate, chain
 from operator import or_
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.batches import in_small_batches
 from tidewater.llm.hashing import running
-from tidewater.llm.tokens import byte_letters, encoder
+from tidewater.llm.tokens import CACHED_PIECES, byte_letters, encoder
 from tidewater.session import scratch_path
 
 #: Pairs whose counts are sent to the executors in one pass; they take 17 MB.
@@ -46,30 +48,28 @@ class PairTexts(dict):
         return text
 
 
-def shared_run(ends_a: bytes, ends_b: bytes, at_a: int, at_b: int) -> int:
-    """How many ends from these places on are equal; both hold 4 bytes an end."""
-    most = min(len(ends_a) - 4 * at_a, len(ends_b) - 4 * at_b)
-    at_a, at_b, length, step = 4 * at_a, 4 * at_b, 0, 4
-    while length + step <= most and ends_a[at_a + length : at_a + length + step] == ends_b[at_b + length : at_b + length + step]:
+def shared_run(ends_a: list[int], ends_b: list[int], at_a: int, at_b: int) -> int:
+    """How many ends from these places on are equal. The lists close with a value that the other doesn't hold."""
+    length, step = 0, 1
+    while ends_a[at_a + length : at_a + length + step] == ends_b[at_b + length : at_b + length + step]:
         length, step = length + step, 2 * step
-    while step > 4:
+    while step > 1:
         step //= 2
-        if length + step <= most and ends_a[at_a + length : at_a + length + step] == ends_b[at_b + length : at_b + length + step]:
+        if ends_a[at_a + length : at_a + length + step] == ends_b[at_b + length : at_b + length + step]:
             length += step
-    return length // 4
+    return length
 
 
-def align(ids_a: list[int], ids_b: list[int], ends_a: np.ndarray, ends_b: np.ndarray, texts: dict[int, str]) -> tuple[list[str], list[int]]:
+def align(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int], texts: dict[int, str]) -> tuple[list[str], list[int]]:
     """Groups as text, and links as ``a << 16 | b``, of two encodings that end at the same byte.
 
     ``ids_a`` are shifted left by 16 bits; each token has a byte at least.
     """
     groups, links = [], []
-    raw_a, raw_b = ends_a.astype("<u4").tobytes(), ends_b.astype("<u4").tobytes()
-    ends_a, ends_b = ends_a.tolist(), ends_b.tolist()
+    ends_a, ends_b = [*ends_a, -1], [*ends_b, -2]
     at_a = at_b = 0
     while at_a < len(ids_a):
-        length = shared_run(raw_a, raw_b, at_a, at_b)
+        length = shared_run(ends_a, ends_b, at_a, at_b)
         if length:
             pairs = list(map(or_, ids_a[at_a : at_a + length], ids_b[at_b : at_b + length]))
             links += pairs
@@ -77,32 +77,64 @@ def align(ids_a: list[int], ids_b: list[int], ends_a: np.ndarray, ends_b: np.nda
             at_a, at_b = at_a + length, at_b + length
             if at_a == len(ids_a):
                 break
-        first_a, first_b, rest = at_a, at_b, 1
-        while rest:  # the token that ends first is done; the other goes on
+        first_a, first_b = at_a, at_b
+        links.append(ids_a[at_a] | ids_b[at_b])
+        while ends_a[at_a] != ends_b[at_b]:  # the token that ends first is done; the other goes on
+            if ends_a[at_a] < ends_b[at_b]:
+                at_a += 1
+            else:
+                at_b += 1
             links.append(ids_a[at_a] | ids_b[at_b])
-            rest = ends_a[at_a] - ends_b[at_b]
-            at_a, at_b = at_a + (rest <= 0), at_b + (rest >= 0)
+        at_a, at_b = at_a + 1, at_b + 1
         groups.append(",".join([str(x >> 16) for x in ids_a[first_a:at_a]]) + "|" + ",".join(map(str, ids_b[first_b:at_b])))
     return groups, links
 
 
+class PieceIds(dict):
+    """Ids of texts under a sentencepiece model, encoded word by word with a cache.
+
+    No piece of such a model holds a blank behind another character, so a text may be cut
+    before each run of blanks. As a dictionary it maps words with the blanks before them to ids.
+    """
+
+    CUT = re.compile(" *[^ ]+| +")
+
+    def __init__(self, path: str):
+        import sentencepiece
+
+        super().__init__()
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        names = map(self.model.id_to_piece, range(self.model.get_piece_size()))
+        if any("▁" in x.lstrip("▁") for x in names):
+            raise ValueError(f"{path} has pieces that hold a blank behind another character")
+
+    def __missing__(self, word: str) -> list[int]:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        # The model puts a blank before a text, but none before an empty one.
+        ids = self[word] = self.model.encode(word[1:]) if word != " " else [self.model.piece_to_id("▁")]
+        return ids
+
+    def encode(self, text: str) -> list[int]:
+        if "▁" in text:  # it stands for a blank
+            return self.model.encode(text)
+        return list(chain.from_iterable(map(self.__getitem__, self.CUT.findall(" " + text))))
+
+
 class _Pair:
     """Both tokenizers of a task, with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: str):
-        import sentencepiece
-
-        self.first = encoder(byte_level, plain=True)
-        self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
+        self.first, self.second = encoder(byte_level, plain=True), PieceIds(pieces)
         values = {letter: byte for byte, letter in byte_letters().items()}
         names = [self.first.tokenizer.id_to_token(x) for x in range(self.first.tokenizer.get_vocab_size())]
         self.bytes_a = [bytes(values[x] for x in name) if set(name) <= set(values) else name.encode() for name in names]
-        model = self.second
+        model = self.second.model
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if model.is_byte(x) else name.replace("▁", " ").encode()
             for x, name in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
         ]
-        self.sizes_a, self.sizes_b = (np.array([len(x) for x in y]) for y in (self.bytes_a, self.bytes_b))
+        self.sizes_a, self.sizes_b = ([len(x) for x in y] for y in (self.bytes_a, self.bytes_b))
         self.texts = PairTexts()
 
     def align(self, text: str | None) -> tuple[int, int, list[str], list[int]]:
@@ -112,7 +144,7 @@ class _Pair:
             ids_b = self.second.encode(text)
             whole, list_a = (" " + text).encode(), ids_a.tolist()
             if b"".join(map(self.bytes_a.__getitem__, list_a)) == whole == b"".join(map(self.bytes_b.__getitem__, ids_b)):
-                ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+                ends_a, ends_b = accumulate(map(self.sizes_a.__getitem__, list_a)), accumulate(map(self.sizes_b.__getitem__, ids_b))
                 return len(list_a), len(ids_b), *align((ids_a.astype(np.int64) << 16).tolist(), ids_b, ends_a, ends_b, self.texts)
         return 0, 0, [], []
 
