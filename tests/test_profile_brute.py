@@ -170,7 +170,7 @@ def _fits(k, t):
 
 
 def test_schema_merge_matches_python_rules(spark, sf001):
-    inferred, kinds = python_inference(sf001)
+    inferred, _ = python_inference(sf001)
     table = {
         tuple(p): (t, pos)
         for name, p, t, pos in duckdb.sql(
@@ -179,17 +179,19 @@ def test_schema_merge_matches_python_rules(spark, sf001):
         if name == "chat_transcripts"
     }
     last = max(pos for _, pos in table.values())
+    folded = {(*p[:-1], p[-1].lower()) for p in table}
     expected = {}
-    for path in set(inferred) | set(table):
+    for path in sorted(set(inferred) | set(table), key=len):
         t = table.get(path)
         b = inferred.get(path)
         if b is None:
             status = "kept"
         elif t is None:
-            status = "conflict" if b[2] else "added"
+            parent = expected.get(path[:-1])
+            closed = len(path) > 1 and (parent[2] == "conflict" or (parent[0] or parent[1]) != "RECORD")
+            status = "conflict" if b[2] or closed or (*path[:-1], path[-1].lower()) in folded else "added"
         else:
-            takes = b[0] == t[0] or (b[0], t[0]) in (("INTEGER", "FLOAT"), ("DATE", "TIMESTAMP"))
-            status = "kept" if takes and (not b[2] or all(_fits(k, t[0]) for k in kinds[path])) else "conflict"
+            status = "kept" if b[0] == t[0] or (b[0], t[0]) in (("INTEGER", "FLOAT"), ("DATE", "TIMESTAMP")) else "conflict"
         expected[path] = [t[0] if t else None, b[0] if b else None, status, t[1] if t else None]
     added_top = sorted(p[0] for p, v in expected.items() if v[2] == "added" and len(p) == 1)
     for i, name in enumerate(added_top):

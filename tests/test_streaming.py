@@ -9,7 +9,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tidewater.sinks import tables
 from tidewater.sources import CHANGE_MESSAGES
 from tidewater.streaming import compact, windowed
 
@@ -123,8 +122,8 @@ def test_compact_job_keeps_all_values_when_types_drift(spark, scratch, mode):
         at = datetime(2024, 1, 1, 0, number)
         rows = [(number, at, at, bytearray(json.dumps(records).encode()))]
         job(spark.createDataFrame(rows, "message_id long, publish_time timestamp, received_at timestamp, data binary"), number)
-    loaded = {r.Id: r.W for r in tables.read(spark, job.table_path).collect()}
-    dead = {r.Id: r.record for r in spark.read.parquet(f"{scratch}/dead_letters").collect()}
+    loaded = {r.Id: r.W for r in compact.read_transcripts(spark, scratch).collect()}
+    dead = {r.Id: r.record for r in compact.read_dead_letters(spark, scratch).collect()}
     assert loaded == {"a": 1, "d": 2, "f": None}
     stamp = {"publish_time": "2024-01-01 00:01:00.000000"}
     assert {name: json.loads(text) for name, text in dead.items()} == {x["Id"]: x | stamp for x in batches[1] if x["Id"] in "bce"}
@@ -139,3 +138,57 @@ def test_deep_compact_job_loads_what_the_batch_load_does_and_more(spark):
     assert streamed.keys() == batch.keys()
     assert all(streamed[key] == "loaded" for key, outcome in batch.items() if outcome == "loaded")
     assert sum(x == "loaded" for x in streamed.values()) > 0.8 * len(streamed)
+
+
+def survivors_by_rules(rows):
+    """Survivors in plain Python: first delivery of each message, then the latest record per window and Id."""
+    first = {}
+    for row in rows:
+        known = first.get(row["message_id"])
+        order = (row["received_at"], row["publish_time"], bytes(row["data"]))
+        if known is None or order < known[0]:
+            first[row["message_id"]] = (order, row)
+    latest = {}
+    for _, row in first.values():
+        try:
+            records = json.loads(bytes(row["data"]).decode(), parse_constant=lambda x: 1 / 0)
+        except (ValueError, ZeroDivisionError):
+            continue
+        for pos, record in enumerate(records if isinstance(records, list) else []):
+            if isinstance(record, dict):
+                at = row["publish_time"].timestamp()
+                key = (int(at // 600), record["Id"] if isinstance(record.get("Id"), str) else None)
+                latest[key] = max(latest.get(key, ()), (row["publish_time"], row["message_id"], pos))
+    return {key: value[1:] for key, value in latest.items()}
+
+
+def test_compact_job_takes_first_deliveries_in_any_order(spark, scratch, odd):
+    rows = spark.read.parquet(f"{odd}/change_messages.parquet").drop("attributes", "ordering_key")
+    expected = survivors_by_rules([r.asDict() for r in rows.collect()])
+    for parts in (1, 2):
+        job = compact.CompactAndLoad(f"{scratch}/{parts}")
+        for part in range(parts):
+            # Dealt by content, so that some messages' first deliveries come last.
+            job(rows.where(F.pmod(F.crc32("data"), F.lit(parts)) == part), part)
+        if parts > 1:
+            job(rows.where(F.pmod(F.crc32("data"), F.lit(parts)) == parts - 1), parts - 1)  # the last one again
+        found = compact.read_survivors(spark, f"{scratch}/{parts}").select("window", "Id", "message_id", "pos").collect()
+        got = {(int(datetime.fromisoformat(r.window[5:25]).timestamp() // 600), r.Id): (r.message_id, r.pos) for r in found}
+        assert len(found) == len(got) and got == expected
+        report = compact.window_index(spark, f"{scratch}/{parts}").collect()
+        assert all(r.survivors == r.loaded + r.dead_letters and r.records_in == r.survivors + r.superseded for r in report)
+        assert sum(r.survivors for r in report) == len(expected)
+        assert sum(r.loaded for r in report) == compact.read_transcripts(spark, f"{scratch}/{parts}").count()
+        assert sum(r.dead_letters for r in report) == compact.read_dead_letters(spark, f"{scratch}/{parts}").count()
+
+
+def test_late_row_rewrites_one_window(spark, scratch):
+    # Made-up records in two windows of one hour; then a later record for the first window only.
+    job = compact.CompactAndLoad(scratch, minutes=1)
+    kind = "message_id long, publish_time timestamp, received_at timestamp, data binary"
+    for number, minutes in enumerate([(1, 2), (1,)]):
+        at = [datetime(2024, 1, 1, 0, x, number) for x in minutes]
+        job(spark.createDataFrame([(10 * number + x.minute, x, x, bytearray(b'[{"Id": "a"}, 5]')) for x in at], kind), number)
+    report = {r.window[18:21]: (r.load, r.added, r.replaced, r.quarantined) for r in compact.window_index(spark, scratch).collect()}
+    assert report == {":01": (1, 0, 1, 2), ":02": (0, 1, 0, 1)}
+    assert spark.read.parquet(f"{scratch}/survivors/load=1").count() == 1

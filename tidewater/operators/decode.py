@@ -81,6 +81,15 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return kept.drop("_first", "_attributes")
 
 
+def first_per_message(messages: DataFrame) -> DataFrame:
+    """One row per message: its first delivery, by receive time, then publish time, then payload bytes."""
+    order = ["received_at", "publish_time", "data"]
+    others = [c for c in messages.columns if c not in order and c != "message_id"]
+    # A map has no order of its own; it only comes along.
+    first = messages.groupBy("message_id").agg(F.min_by(F.struct(*order, *others), F.struct(*order)).alias("_first"))
+    return first.select("message_id", "_first.*").select(*messages.columns)
+
+
 def distinct_on(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key.
 

@@ -59,6 +59,15 @@ def fits(kind: Column, column_type: Column) -> Column:
     )
 
 
+def takes(kind: Column, column_type: Column) -> Column:
+    """A column of the table can take a kind: equal, INTEGER into FLOAT or DATE into TIMESTAMP."""
+    return (
+        (kind == column_type)
+        | ((kind == "INTEGER") & (column_type == "FLOAT"))
+        | ((kind == "DATE") & (column_type == "TIMESTAMP"))
+    )
+
+
 def value_facts(obs: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per observation: the real kind it contributes and the array facts of array values."""
     by = by or []
@@ -182,27 +191,33 @@ def merge(inferred: DataFrame, table: DataFrame) -> DataFrame:
     """Merge inferred fields into a table schema: ``path, table_type, batch_type, status, position``.
 
     kept: only in the table, or in both with a batch type the column takes (equal,
-    INTEGER into FLOAT, DATE into TIMESTAMP) and no observed kind it cannot take.
-    added: only in the batch, without conflict. conflict: otherwise. A table
-    column keeps its type; added top-level fields follow the table's last
-    position in name order.
+    INTEGER into FLOAT, DATE into TIMESTAMP). added: only in the batch, unless its
+    kinds conflict, its key differs only by case from a table field beside it, or
+    its parent is in conflict or no RECORD. conflict: otherwise. A table column keeps
+    its type; added top-level fields follow the table's last position in name order.
     """
     t = table.select("path", F.col("field_type").alias("table_type"), F.col("position").alias("t_position"))
-    b = inferred.select("path", F.col("field_type").alias("batch_type"), F.col("conflict").alias("b_conflict"), "kinds")
-    both = t.join(b, on="path", how="full")
-    takes = (
-        (F.col("batch_type") == F.col("table_type"))
-        | ((F.col("batch_type") == "INTEGER") & (F.col("table_type") == "FLOAT"))
-        | ((F.col("batch_type") == "DATE") & (F.col("table_type") == "TIMESTAMP"))
+    b = inferred.select("path", F.col("field_type").alias("batch_type"), F.col("conflict").alias("b_conflict"))
+    both = t.join(b, on="path", how="full").withColumn("above", F.slice("path", 1, F.size("path") - 1))
+    beside = table.select(F.slice("path", 1, F.size("path") - 1).alias("above"), F.lower(F.element_at("path", -1)).alias("_folded"))
+    both = both.withColumn("_folded", F.lower(F.element_at("path", -1)))
+    both = both.join(beside.distinct().withColumn("_beside", F.lit(True)), on=["above", "_folded"], how="left")
+    new = F.col("table_type").isNull()
+    own = F.when(new, F.col("b_conflict") | F.coalesce("_beside", F.lit(False))).otherwise(
+        F.coalesce(~takes(F.col("batch_type"), F.col("table_type")), F.lit(False))
     )
-    all_kinds_fit = F.forall(F.coalesce(F.col("kinds"), F.array().cast("array<string>")), lambda k: fits(k, F.col("table_type")))
-    status = (
-        F.when(F.col("batch_type").isNull(), F.lit("kept"))
-        .when(F.col("table_type").isNull(), F.when(F.col("b_conflict"), F.lit("conflict")).otherwise(F.lit("added")))
-        .when(takes & (~F.col("b_conflict") | all_kinds_fit), F.lit("kept"))
-        .otherwise(F.lit("conflict"))
+    # Only fields without a column depend on the fields above them, up to the next one with a column.
+    facts = both.select("*", own.alias("_own"), (own | (F.coalesce("table_type", "batch_type") != "RECORD")).alias("_closed"))
+    above = facts.where(new).select("path", F.posexplode(F.transform(F.sequence(F.lit(1), F.size("path")), lambda n: F.slice(F.col("path"), 1, n))).alias("n", "_p"))
+    above = above.where(F.size("_p") < F.size("path")).join(facts.select(F.col("path").alias("_p"), "_closed", new.alias("_new")), "_p")
+    steps = F.collect_list(F.struct("n", "_closed", "_new"))
+    nearest = F.array_max(F.transform(F.filter(steps, lambda x: ~x["_new"]), lambda x: x["n"]))
+    closed = above.groupBy("path").agg(
+        F.exists(steps, lambda x: x["_closed"] & (x["n"] >= F.coalesce(nearest, F.lit(0)))).alias("_under_closed")
     )
-    merged = both.withColumn("status", status)
+    conflict = F.col("_own") | F.coalesce("_under_closed", F.lit(False))
+    status = F.when(conflict, F.lit("conflict")).when(new, F.lit("added")).otherwise(F.lit("kept"))
+    merged = facts.join(closed, on="path", how="left").withColumn("status", status)
     last = table.select(F.max("position")).scalar()
     added_top = F.when((F.col("status") == "added") & (F.size("path") == 1), F.col("path")[0])
     order = Window.partitionBy((F.col("status") == "added") & (F.size("path") == 1)).orderBy(F.col("path")[0])
@@ -225,7 +240,7 @@ def conflicts(obs: DataFrame, table: DataFrame) -> DataFrame:
         F.array(F.when(F.col("aoa") > 0, F.lit("ARRAY_OF_ARRAYS")), F.when(F.col("mixed") > 0, F.lit("MIXED_ARRAY")))
     )
     stats = stats.join(t, on="path", how="left").withColumn("all_kinds", F.array_sort(F.array_union("kinds", marker)))
-    in_table_bad = F.col("table_type").isNotNull() & ~F.forall("kinds", lambda k: fits(k, F.col("table_type")))
+    in_table_bad = F.col("table_type").isNotNull() & ~F.forall("kinds", lambda k: takes(k, F.col("table_type")))
     kind_conflict = ~mergeable(F.col("kinds")) | (F.col("aoa") > 0) | (F.col("mixed") > 0) | ((F.col("singles") > 0) & (F.col("arrays") > 0))
     chosen = F.coalesce(F.col("table_type"), most_frequent(F.col("kind_counts")))
     flagged = stats.where(kind_conflict | in_table_bad).select("path", F.col("all_kinds").alias("kinds"), chosen.alias("chosen"))
@@ -233,10 +248,10 @@ def conflicts(obs: DataFrame, table: DataFrame) -> DataFrame:
     # Count the values that do not fit: single values by their kind, arrays by their elements.
     elem_ok = F.forall(
         F.filter(F.coalesce(F.col("elem_kinds"), F.array().cast("array<string>")), lambda k: k != "NULL"),
-        lambda k: fits(k, F.col("chosen")),
+        lambda k: takes(k, F.col("chosen")),
     )
     values = obs.where(~F.col("repeated") & (F.col("kind") != "NULL")).join(flagged.select("path", "chosen"), on="path", how="inner")
-    bad = F.when(F.col("kind").isin(*ARRAY_KINDS), ~elem_ok).otherwise(~fits(F.col("kind"), F.col("chosen")))
+    bad = F.when(F.col("kind").isin(*ARRAY_KINDS), ~elem_ok).otherwise(~takes(F.col("kind"), F.col("chosen")))
     counts = values.groupBy("path").agg(F.count_if(bad).alias("disagreeing"))
     return flagged.join(counts, on="path", how="left").select(
         "path", "kinds", "chosen", F.coalesce(F.col("disagreeing"), F.lit(0)).alias("disagreeing")

@@ -26,10 +26,12 @@ def schema_path(table: str) -> str:
     return f"{table.rstrip('/')}/_schema"
 
 
-def read_schema(spark: SparkSession, table: str) -> T.StructType | None:
-    """Newest saved schema of ``table``; None when the table does not exist yet."""
+def read_schema(spark: SparkSession, table: str, until: int | None = None) -> T.StructType | None:
+    """Newest saved schema of ``table``, of the versions up to ``until``; None when there is none yet."""
     try:
         rows = spark.read.schema("version BIGINT, schema STRING").json(schema_path(table))
+        if until is not None:
+            rows = rows.where(F.col("version") <= until)
         latest = rows.orderBy(F.col("version").desc()).limit(1).collect()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
@@ -79,7 +81,7 @@ def evolve(old: T.StructType | None, new: T.StructType, relax: set[str] | None =
 
 # Column names the loaders add themselves; a payload key equal to one (ignoring case)
 # is stored under the name with this prefix.
-RESERVED_COLUMNS = ("dt", "hour", "window", "load_id")
+RESERVED_COLUMNS = ("dt", "load", "window", "load_id")
 RENAMED_PREFIX = "payload_"
 
 
