@@ -142,6 +142,16 @@ def read(spark: SparkSession, table: str, partitions: list[T.StructField] | None
     return spark.read.schema(full).parquet(table)
 
 
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a job's dataset; none while nothing has been written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
 def schema_from_types(columns: list[tuple[str, str]]) -> T.StructType:
     """StructType from (name, Spark type text) pairs; every column nullable.
 
