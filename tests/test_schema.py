@@ -3,8 +3,10 @@
 from pyspark.sql import functions as F
 
 from tidewater.operators import conformance as C
+from tidewater.operators import evolve as EV
 from tidewater.operators import paths as P
 from tidewater.operators import schema as S
+from tidewater.sinks import tables as TB
 
 
 def records(spark, texts):
@@ -105,3 +107,34 @@ def test_conformance_rules(spark):
         5: ("type_mismatch", "id"),
         6: ("type_mismatch", "tags"),
     }
+
+
+def test_additions_equal_one_merge_after_the_other(spark):
+    # Made-up batches: fields that differ by case, nested ones before their parent fits, and mixed kinds.
+    texts = [
+        '{"Id": "a", "S": {"x": 1}, "n": 1}', '{"id": "b", "n": {"y": 1}, "m": [1, "x"]}', '{"New": {"a": {"b": 1}}, "S": {"X": 2, "z": 1}, "m": 1}',
+        '{"new": 1, "New": {"c": 1}, "q": "s"}', '{"new": 1, "New": {"a": 5, "c": {"d": 1}}, "q": {"r": 1}}', '{"new": {"e": 1}, "New": {"a": {"f": 2}}, "w": {"W": 1, "w": 2}}',
+    ]
+    rows = records(spark, texts)
+    table = [(["Id"], "STRING", "REQUIRED", 0), (["S"], "RECORD", "NULLABLE", 1), (["S", "x"], "INTEGER", "NULLABLE", 2)]
+    kind = "path array<string>, field_type string, mode string, position int"
+    inferred = S.infer(P.walk(rows, keep=["rid"]), by=["rid"]).checkpoint()
+    found = EV.first_additions(inferred, spark.createDataFrame(table, kind), "rid").collect()
+    expected = []
+    for rid in range(len(texts)):
+        own = inferred.where(F.col("rid") == rid)
+        added = S.merge(own, spark.createDataFrame(table, kind)).where(F.col("status") == "added").join(own.select("path", "field_type", "mode"), "path").collect()
+        expected += [(r.path, r.field_type, r.mode, rid) for r in added]
+        table += [(r.path, r.field_type, r.mode, 9) for r in added]
+    assert sorted(tuple(r) for r in found) == sorted(expected) and len(expected) > 5
+
+
+def test_saved_versions_tell_what_changed(spark, scratch):
+    fields = [("t", ["Id"], "STRING", "REQUIRED"), ("t", ["S"], "RECORD", "NULLABLE"), ("t", ["S", "x"], "INTEGER", "NULLABLE")]
+    first = TB.fields_to_struct(fields)
+    second = TB.fields_to_struct([("t", ["Id"], "STRING", "NULLABLE"), *fields[1:], ("t", ["S", "y"], "DATE", "REPEATED")])
+    for version, schema in enumerate((first, first, second), 1):
+        TB.save_schema(spark, f"{scratch}/t", schema, version, f"load {version}")
+    changes = [(r.version, r.cause, r.path, r.change, r.field_type, r.mode) for r in TB.schema_changes(spark, f"{scratch}/t").collect()]
+    assert changes[3:] == [(3, "load 3", ["Id"], "relaxed", "STRING", "NULLABLE"), (3, "load 3", ["S", "y"], "added", "DATE", "REPEATED")]
+    assert [x[3] for x in changes[:3]] == ["start"] * 3

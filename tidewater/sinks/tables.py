@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from tidewater.functions import json as J
+from tidewater.operators import schema as S
 from tidewater.operators.autodetect import quoted
 
 
@@ -42,12 +43,75 @@ def read_schema(spark: SparkSession, table: str, until: int | None = None) -> T.
     return T.StructType.fromJson(json.loads(latest[0]["schema"]))
 
 
-def save_schema(spark: SparkSession, table: str, schema: T.StructType, version: int) -> None:
-    """Save a schema version (idempotent per version)."""
-    row = spark.createDataFrame([(version, json.dumps(schema.jsonValue()))], "version BIGINT, schema STRING")
+def save_schema(spark: SparkSession, table: str, schema: T.StructType, version: int, cause: str | None = None) -> None:
+    """Save a schema version (idempotent per version), with what made it necessary, for example a window."""
+    row = spark.createDataFrame([(version, json.dumps(schema.jsonValue()), cause)], "version BIGINT, schema STRING, cause STRING")
     row.write.mode("overwrite").json(f"{schema_path(table)}/version={version}")
 
 
+def struct_to_fields(table: str, schema: T.StructType) -> list[tuple]:
+    """A saved table schema as field-list rows (table_name, path, field_type, mode)."""
+    out = []
+    kinds = {v: k for k, v in S.SPARK_TYPES.items()}
+
+    def visit(prefix: list[str], field: T.StructField) -> None:
+        dtype = field.dataType
+        mode = "NULLABLE" if field.nullable else "REQUIRED"
+        if isinstance(dtype, T.ArrayType):
+            dtype, mode = dtype.elementType, "REPEATED"
+        path = prefix + [field.name]
+        if isinstance(dtype, T.StructType):
+            out.append((table, path, "RECORD", mode))
+            for child in dtype.fields:
+                visit(path, child)
+        else:
+            out.append((table, path, kinds.get(dtype.simpleString(), "STRING"), mode))
+
+    for f in schema.fields:
+        visit([], f)
+    return out
+
+
+def fields_to_struct(rows: list[tuple]) -> T.StructType:
+    """Field-list rows of one table (in order) as a StructType; REQUIRED fields are not nullable."""
+    children: dict[tuple, list[tuple]] = {}
+    for _, path, field_type, mode in rows:
+        children.setdefault(tuple(path[:-1]), []).append((path[-1], field_type, mode, tuple(path)))
+
+    def build(prefix: tuple) -> T.StructType:
+        fields = []
+        for name, field_type, mode, path in children.get(prefix, []):
+            if field_type == "RECORD":
+                dtype: T.DataType = build(path)
+            else:
+                dtype = T.DataType.fromDDL(S.SPARK_TYPES.get(field_type, "string"))
+            if mode == "REPEATED":
+                dtype = T.ArrayType(dtype, True)
+            fields.append(T.StructField(name, dtype, mode != "REQUIRED"))
+        return T.StructType(fields)
+
+    return build(())
+
+
+def schema_changes(spark: SparkSession, table: str) -> DataFrame:
+    """What each saved version of a table's schema changed: ``version, cause, path, change, field_type, mode``.
+
+    The first version lists its fields as start; later ones those they added or relaxed from
+    REQUIRED to NULLABLE. Versions that changed nothing give no rows.
+    """
+    saved = spark.read.schema("version BIGINT, schema STRING, cause STRING").json(schema_path(table)).orderBy("version").collect()
+    changes, before = [], None
+    for row in saved:
+        fields = {tuple(path): (kind, mode) for _, path, kind, mode in struct_to_fields(table, T.StructType.fromJson(json.loads(row["schema"])))}
+        for path, (kind, mode) in fields.items():
+            if before is None or path not in before:
+                changes.append((row["version"], row["cause"], list(path), "start" if before is None else "added", kind, mode))
+            elif (before[path][1], mode) == ("REQUIRED", "NULLABLE"):
+                changes.append((row["version"], row["cause"], list(path), "relaxed", kind, mode))
+        before = fields
+    return spark.createDataFrame(changes, "version long, cause string, path array<string>, change string, field_type string, mode string")
+
+
 def _merge_type(old: T.DataType, new: T.DataType) -> T.DataType:
     """Widen ``old`` by the fields of ``new``: existing fields keep type and order, new ones append."""
     if isinstance(old, T.StructType) and isinstance(new, T.StructType):
