@@ -155,7 +155,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("do
     repeated rows are searched once each; an empty benchmark hits nothing.
     """
     spark = docs.sparkSession
-    keep = tuple(x for x in keep if x not in RESULTS)
+    keep = tuple(x for x in keep if x.lower() not in RESULTS)
     docs = docs.select(*dict.fromkeys((*keep, "text")))
     blocks = _blocks(benchmark, block_words)
     block = next(blocks)
@@ -216,7 +216,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, coverage: int = COVERAG
             yield batch.drop_columns(["__spans"])
 
     columns = docs.columns
-    clashes = {x: f"__kept_{x}" for x in columns if x in RESULTS}
+    clashes = {x: f"__kept_{x}" for x in columns if x.lower() in RESULTS}
     found = overlaps(docs.withColumnsRenamed(clashes), benchmark, tuple(clashes.get(x, x) for x in columns))
     clean = found.filter(~contaminated(coverage))
     clean = clean.select(*(F.col(clashes.get(x, x)).alias(x) for x in columns), F.col("spans").alias("__spans"))

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Container, Iterator
 from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,10 @@ HIDDEN = "script|style|title|noscript|textarea|iframe"
 
 #: Elements with tags inside, whose text is none of the page either. Without an end tag they hide nothing.
 HIDDEN_TREES = frozenset("template select svg object".split())
+#: Attributes; a tag or a quote that never closes reaches to the page's end, so each character is read once.
+ATTRIBUTES = r"(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z)|[^'\">]++)*+"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|$)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b{ATTRIBUTES}(?:>.*?(?:</\1\s*>|\Z)|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({ATTRIBUTES})(?:>|\Z)|<[!?][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
@@ -42,28 +46,54 @@ SIBLINGS = {"p": "p", "li": "li", "td": "cell", "th": "cell", "tr": "row", "dt":
 
 
 class Block:
-    __slots__ = ("linked", "path", "text")
+    __slots__ = ("above", "last", "linked", "text")
 
-    def __init__(self, text: str, path: tuple[str, ...], linked: int):
-        self.text, self.path, self.linked = text, path, linked
+    def __init__(self, text: str, above: frozenset[str], last: str, linked: int):
+        self.text, self.above, self.last, self.linked = text, above, last, linked
 
 
-def blocks(page: str) -> list[Block]:
-    """Blocks with text, in page order. ``path`` has the tags and class names above each."""
+class Open(NamedTuple):
+    """An open element: the names on the way to it, its nearest tag of the page, and what to return to after a hidden tree."""
+
+    tag: str
+    above: frozenset[str]
+    last: str
+    before: tuple | None = None
+
+
+def blocks(page: str, known: Container[str] | None = None) -> list[Block]:
+    """Blocks with text, in page order. ``above`` has the different tags and class names above each.
+
+    Time and memory follow the page's length, however deep its elements nest or how many stay
+    open, if ``known`` bounds the names; others are left out.
+    """
     found: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...], tuple | None]] = [("", (), None)]  # last, what to return to after a hidden tree
+    stack = [Open("", frozenset(), "")]
+    opened: Counter[str] = Counter()
     texts: list[str] = []
     linked = link = 0
 
     def close() -> None:
-        nonlocal linked
+        nonlocal linked, texts
         if texts:
             text = " ".join(html.unescape("".join(texts)).split())
             if text:
-                found.append(Block(text, stack[-1][1], linked))
-            texts.clear()
+                found.append(Block(text, stack[-1].above, stack[-1].last, linked))
+            texts = []  # a new list, as a hidden tree may hold on to this one
         linked = 0
 
+    def push(element: Open) -> None:
+        stack.append(element)
+        opened[element.tag] += 1
+
+    def pop(tag: str) -> Open | None:
+        """Close the innermost element of this tag with all inside it."""
+        element = None
+        while opened[tag] and (element is None or element.tag != tag):
+            element = stack.pop()
+            opened[element.tag] -= 1
+        return element
+
     at = 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -77,12 +107,10 @@ def blocks(page: str) -> list[Block]:
         if tag in HIDDEN_TREES:
             if not token[2]:
                 if tag != "svg" or not token[4].endswith("/"):
-                    stack.append((tag, stack[-1][1], (len(found), texts.copy(), linked, link)))
-                continue
-            place = next((x for x in range(len(stack) - 1, 0, -1) if stack[x][0] == tag), 0)
-            if place:
-                size, texts[:], linked, link = stack[place][2]
-                del found[size:], stack[place:]
+                    push(Open(tag, stack[-1].above, stack[-1].last, (len(found), texts, len(texts), linked, link)))
+            elif element := pop(tag):
+                size, texts, length, linked, link = element.before
+                del found[size:], texts[length:]
             continue
         if tag in INLINE:
             if tag == "a":
@@ -94,15 +122,15 @@ def blocks(page: str) -> list[Block]:
         close()
         link = 0
         if token[2]:
-            for place in range(len(stack) - 1, 0, -1):
-                if stack[place][0] == tag:
-                    del stack[place:]
-                    break
-        elif tag not in EMPTY and not (token[4].endswith("/") and any(x[0] == "svg" for x in stack)):
-            if tag in SIBLINGS and SIBLINGS.get(stack[-1][0]) == SIBLINGS[tag] or stack[-1][0] == "p":
-                stack.pop()
-            names = [part for x in NAMES.findall(token[4].lower()) for part in PART.findall(x)] if token[4] else []
-            stack.append((tag, (*stack[-1][1], tag, *("." + x for x in names)), None))
+            pop(tag)
+        elif tag not in EMPTY and not (token[4].endswith("/") and opened["svg"]):
+            top = stack[-1].tag
+            if tag in SIBLINGS and SIBLINGS.get(top) == SIBLINGS[tag] or top == "p":
+                pop(top)
+            names = {"." + part for x in NAMES.findall(token[4].lower()) for part in PART.findall(x)} if token[4] else set()
+            names = {x for x in (tag, *names) if known is None or x in known}
+            above = stack[-1].above
+            push(Open(tag, above if names <= above else above | names, tag))
     texts.append(page[at:])
     close()
     return found
@@ -112,7 +140,7 @@ def features(block: Block) -> set[str]:
     text, count = block.text, block.text.count(" ") + 1
     size = "few" if count < 4 else "some" if count < 12 else "many"
     return {
-        *block.path, "last " + next((x for x in reversed(block.path) if x[0] != "."), ""), "size " + size, "linked" if 2 * block.linked > len(text) else "plain",
+        *block.above, "last " + block.last, "size " + size, "linked" if 2 * block.linked > len(text) else "plain",
         "sentence" if text[-1] in ".!?" else "phrase", *(["copyright"] if "©" in text else []),
     }
 
@@ -197,7 +225,7 @@ def trained(pages: int = PAGES) -> ChainField:
 
 
 def main_text(page: str | None, field: ChainField) -> str:
-    found = blocks(page or "")
+    found = blocks(page or "", field.places)
     return "\n".join(x.text for x, main in zip(found, field.label([features(x) for x in found]), strict=True) if main)
 
 
@@ -208,7 +236,7 @@ def extract(pages: DataFrame) -> DataFrame:
     blocks are joined by line ends. Null and empty pages, and pages without main text, give
     an empty text; columns named like the results are replaced; repeated rows stay.
     """
-    pages = pages.select("html", *(f"`{x}`" for x in pages.columns if x not in ("html", "text", "n_chars")))
+    pages = pages.select("html", *(f"`{x}`" for x in pages.columns if x.lower() not in ("html", "text", "n_chars")))
     names = [*pages.columns[1:], "text", "n_chars"]
     field = pages.sparkSession.sparkContext.broadcast(trained())
 
