@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.operators import windows as W
+from tidewater.session import stored
 from tidewater.sources import read_table
 
 # <label>-<writer>-<attempt>.json.gz at the end of an archive file path
@@ -55,13 +56,13 @@ def usable_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive lines that cannot be replayed, with the first failing check."""
+    """Quarantine the archive lines that cannot be replayed, with their text and the first failing check."""
     bad = classify_lines(archive_lines(spark, tables_dir)).where(F.col("reason").isNotNull())
-    return bad.select("file_path", "line_no", "dt", "reason")
+    return stored(bad.select("file_path", "line_no", "dt", "reason", "line"), "archive-quarantine").drop("line")
 
 
 def archive_backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Transcript rows of the archived week: per window and Id, the latest usable line.
+    """Rebuild the archived week's transcript rows as a table by date: per window and Id, the latest usable line.
 
     Lines of a window written twice tie on publish_time and fall back to the
     greatest file path and line number, so the result does not double count.
@@ -73,7 +74,7 @@ def archive_backfill_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["dt", "publish_time", "Status"],
         order=("publish_time", "file_path", "line_no"),
     )
-    return out.select("dt", "window", "Id", "publish_time", "Status")
+    return stored(out.select("dt", "window", "Id", "publish_time", "Status"), "archive-backfill", ("dt",))
 
 
 def archive_range_read(spark: SparkSession, tables_dir: str, start: str = "2026-02-24", end: str = "2026-02-25") -> DataFrame:

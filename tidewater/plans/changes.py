@@ -15,6 +15,7 @@ from tidewater.functions import time as TM
 from tidewater.operators import decode as D
 from tidewater.operators import ranking as R
 from tidewater.operators import windows as W
+from tidewater.session import stored
 from tidewater.sources import read_messages
 
 TEN_MINUTES = 600
@@ -89,10 +90,10 @@ def stamp_publish_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invalid_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages and array elements that cannot become records, with the reason."""
-    rejected = D.rejected_changes(change_messages(spark, tables_dir))
-    out = rejected.select("message_id", F.col("pos").cast("int").alias("pos"), "publish_time", "reason", D.DELIVERY)
-    return D.distinct_on(out, ["message_id", "pos"])
+    """Quarantine the messages and array elements that cannot become records, with reason and original bytes."""
+    rejected = D.rejected_changes(change_messages(spark, tables_dir), keep=["message_id", "publish_time", "data"])
+    out = rejected.select("message_id", F.col("pos").cast("int").alias("pos"), "publish_time", "reason", "data", D.DELIVERY)
+    return stored(D.distinct_on(out, ["message_id", "pos"]), "quarantine").drop("data")
 
 
 def records_to_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

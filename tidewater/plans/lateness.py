@@ -32,10 +32,14 @@ def _rows_with_watermark(spark: SparkSession, tables_dir: str, with_data: bool =
 
 
 def stream_late_data(spark: SparkSession, tables_dir: str, delay_minutes: int = 10) -> DataFrame:
-    """Stored rows a stream with a ``delay_minutes`` watermark drops as late, with that watermark."""
+    """Deliveries a stream with a ``delay_minutes`` watermark drops as late, with that watermark.
+
+    The number of stored rows dropped is reported as the observed metric ``late_data.rows_dropped``.
+    """
     late = L.late_rows(_rows_with_watermark(spark, tables_dir), delay_minutes * 60).where("late")
-    # A delivery is identified by message id and receive time; a row stored twice is one delivery.
-    return D.distinct_on(late.select("message_id", "received_at", "publish_time", "watermark"), ["message_id", "received_at"])
+    late = late.observe("late_data", F.count(F.lit(1)).alias("rows_dropped"))
+    # A row stored twice is one delivery.
+    return late.select("message_id", "received_at", "publish_time", "watermark").dropDuplicates(["message_id", "received_at", "publish_time"])
 
 
 def watermark_delay_sweep(spark: SparkSession, tables_dir: str, delays: tuple[int, ...] = SWEEP_DELAYS) -> DataFrame:
