@@ -70,14 +70,6 @@ def test_runs_are_as_long_as_the_ends_agree():
         assert alignment.shared_run([*ends.tolist(), -1], [*other.tolist(), -2], at_a, at_b) == same
 
 
-def test_cached_pieces_equal_the_library():
-    own = alignment.PieceIds(vocabulary("piece_bpe_32k.model"))
-    parts = ["▁", "\n", " ", "   ", "\t", "a", "Word", "'s", "12", "é", "\xa0", "$$", "<s>", "кот", "\U0001f600"]
-    draw = np.random.default_rng(5)
-    for text in ("", " ", "a ", *("".join(draw.choice(parts, size)) for size in draw.integers(1, 12, 1500))):
-        assert own.encode(text) == own.model.encode(text) or not text, text
-
-
 def test_empty_table(table):
     names = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
     assert alignment.link_scores(table([], SCHEMA), *names).count() == 0

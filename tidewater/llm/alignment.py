@@ -12,10 +12,8 @@ that link it; ``link_scores`` tells how common a document's links are in the who
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import reduce
-from itertools import accumulate, chain
 from operator import or_
 
 import numpy as np
@@ -40,11 +38,14 @@ ROWS = 512
 ALIGNED_TYPE = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary"
 
 
-class PairTexts(dict):
-    """The text of a group of one token each, by its link."""
+class GroupTexts(dict):
+    """The texts of groups: by its link for one token each, else by both tuples of ids."""
 
-    def __missing__(self, link: int) -> str:
-        text = self[link] = f"{link >> 16}|{link & 0xFFFF}"
+    def __missing__(self, group: int | tuple[tuple[int, ...], tuple[int, ...]]) -> str:
+        if len(self) >= CACHED_PIECES:
+            self.clear()
+        first, second = ((group,), (group & 0xFFFF,)) if isinstance(group, int) else group
+        text = self[group] = ",".join([str(x >> 16) for x in first]) + "|" + ",".join(map(str, second))
         return text
 
 
@@ -60,7 +61,7 @@ def shared_run(ends_a: list[int], ends_b: list[int], at_a: int, at_b: int) -> in
     return length
 
 
-def align(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int], texts: dict[int, str]) -> tuple[list[str], list[int]]:
+def align(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int], texts: GroupTexts) -> tuple[list[str], list[int]]:
     """Groups as text, and links as ``a << 16 | b``, of two encodings that end at the same byte.
 
     ``ids_a`` are shifted left by 16 bits; each token has a byte at least.
@@ -69,73 +70,47 @@ def align(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[in
     ends_a, ends_b = [*ends_a, -1], [*ends_b, -2]
     at_a = at_b = 0
     while at_a < len(ids_a):
-        length = shared_run(ends_a, ends_b, at_a, at_b)
-        if length:
+        end_a, end_b = ends_a[at_a], ends_b[at_b]
+        if end_a == end_b:
+            length = shared_run(ends_a, ends_b, at_a, at_b)
             pairs = list(map(or_, ids_a[at_a : at_a + length], ids_b[at_b : at_b + length]))
             links += pairs
             groups += map(texts.__getitem__, pairs)
             at_a, at_b = at_a + length, at_b + length
-            if at_a == len(ids_a):
-                break
+            continue
         first_a, first_b = at_a, at_b
         links.append(ids_a[at_a] | ids_b[at_b])
-        while ends_a[at_a] != ends_b[at_b]:  # the token that ends first is done; the other goes on
-            if ends_a[at_a] < ends_b[at_b]:
+        while end_a != end_b:  # the token that ends first is done; the other goes on
+            if end_a < end_b:
                 at_a += 1
+                end_a = ends_a[at_a]
             else:
                 at_b += 1
+                end_b = ends_b[at_b]
             links.append(ids_a[at_a] | ids_b[at_b])
         at_a, at_b = at_a + 1, at_b + 1
-        groups.append(",".join([str(x >> 16) for x in ids_a[first_a:at_a]]) + "|" + ",".join(map(str, ids_b[first_b:at_b])))
+        groups.append(texts[tuple(ids_a[first_a:at_a]), tuple(ids_b[first_b:at_b])])
     return groups, links
 
 
-class PieceIds(dict):
-    """Ids of texts under a sentencepiece model, encoded word by word with a cache.
-
-    No piece of such a model holds a blank behind another character, so a text may be cut
-    before each run of blanks. As a dictionary it maps words with the blanks before them to ids.
-    """
-
-    CUT = re.compile(" *[^ ]+| +")
-
-    def __init__(self, path: str):
-        import sentencepiece
-
-        super().__init__()
-        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
-        names = map(self.model.id_to_piece, range(self.model.get_piece_size()))
-        if any("▁" in x.lstrip("▁") for x in names):
-            raise ValueError(f"{path} has pieces that hold a blank behind another character")
-
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        # The model puts a blank before a text, but none before an empty one.
-        ids = self[word] = self.model.encode(word[1:]) if word != " " else [self.model.piece_to_id("▁")]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        if "▁" in text:  # it stands for a blank
-            return self.model.encode(text)
-        return list(chain.from_iterable(map(self.__getitem__, self.CUT.findall(" " + text))))
-
-
 class _Pair:
     """Both tokenizers of a task, with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.first, self.second = encoder(byte_level, plain=True), PieceIds(pieces)
+        import sentencepiece
+
+        self.first = encoder(byte_level, plain=True)
+        self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
         values = {letter: byte for byte, letter in byte_letters().items()}
         names = [self.first.tokenizer.id_to_token(x) for x in range(self.first.tokenizer.get_vocab_size())]
         self.bytes_a = [bytes(values[x] for x in name) if set(name) <= set(values) else name.encode() for name in names]
-        model = self.second.model
+        model = self.second
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if model.is_byte(x) else name.replace("▁", " ").encode()
             for x, name in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
         ]
-        self.sizes_a, self.sizes_b = ([len(x) for x in y] for y in (self.bytes_a, self.bytes_b))
-        self.texts = PairTexts()
+        self.sizes_a, self.sizes_b = (np.array([len(x) for x in y]) for y in (self.bytes_a, self.bytes_b))
+        self.texts = GroupTexts()
 
     def align(self, text: str | None) -> tuple[int, int, list[str], list[int]]:
         """Numbers of tokens, groups and links; nothing where the two don't spell the text alike."""
@@ -144,7 +119,7 @@ class _Pair:
             ids_b = self.second.encode(text)
             whole, list_a = (" " + text).encode(), ids_a.tolist()
             if b"".join(map(self.bytes_a.__getitem__, list_a)) == whole == b"".join(map(self.bytes_b.__getitem__, ids_b)):
-                ends_a, ends_b = accumulate(map(self.sizes_a.__getitem__, list_a)), accumulate(map(self.sizes_b.__getitem__, ids_b))
+                ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]).tolist(), np.cumsum(self.sizes_b[ids_b]).tolist()
                 return len(list_a), len(ids_b), *align((ids_a.astype(np.int64) << 16).tolist(), ids_b, ends_a, ends_b, self.texts)
         return 0, 0, [], []
 
