@@ -1,14 +1,19 @@
-"""Near-duplicate texts by bands of MinHash signatures, verified exactly.
-
-Texts are compared by their sets of five-word shingles. Each tree has an own sequence of
-MinHash values, so similar texts share a prefix in some trees. All prefixes have one length,
-the longest at which a pair at the wanted similarity shares one in some tree with the target
-probability; texts with equal prefixes are grouped, and no tree is built.
-
-Texts with one set of shingles count as one text throughout. All others that share a prefix
-are compared in blocks of bounded size by their whole sets. A pair that meets in several
-trees counts in the first of them. Links are counted and chained to components where they
-are found; pairs are never written out.
+"""Near-duplicate texts by an LSH forest over MinHash signatures, verified exactly.
+
+Texts are compared by their sets of five-word shingles. Each tree of the forest sorts all texts
+by a signature of its own, of eight one-byte MinHash labels, so a node of its trie is a run of
+texts with one prefix, and similar texts share long prefixes in some trees.
+
+The search starts at whole signatures and compares the texts below each node. The weakest link
+found then tells how short prefixes must be for links like it to meet in some tree with the
+target probability, and the search goes on there, until prefixes are short enough for every link
+found. Links weaker than all of these are rare: of those at the wanted similarity itself, whole
+signatures already find 97 in 100. Sets of texts that were compared before are skipped.
+
+Texts with one set of shingles count as one text throughout. All others below a node are
+compared in blocks of bounded size by their whole sets. A pair that meets in several nodes
+counts in the first of them. Links are counted and chained to components where they are found;
+pairs are never written out.
 """
 
 from __future__ import annotations
@@ -28,7 +33,9 @@ from tidewater.session import scratch_path
 
 SHINGLE = 5
 TREES = 20
-SIGNATURE = 10
+
+#: Labels of one byte in the signature of a text in one tree.
+SIGNATURE = 8
 
 #: Texts of a group in one comparison, at most twice as many.
 BLOCK = 256
@@ -55,27 +62,28 @@ def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     return [np.unique(x) for x in parts]
 
 
-def prefixes(sets: list[np.ndarray], trees: int, length: int) -> np.ndarray:
-    """A hash of the matched prefix for each text and tree. No set may be empty."""
+def signatures(sets: list[np.ndarray], trees: int) -> np.ndarray:
+    """The signature of each text in each tree, as bytes in the order of the trie. No set may be empty."""
     values, starts = np.concatenate(sets), np.cumsum([0, *map(len, sets[:-1])])
-    out = np.zeros((len(sets), trees), np.uint64)
-    seeds = mixed(np.arange(1, trees * length + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    seeds = mixed(np.arange(1, trees * SIGNATURE + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+    out = np.zeros((len(sets), trees * SIGNATURE), np.uint8)
     for place, seed in enumerate(seeds):
-        least = np.minimum.reduceat((values ^ seed >> np.uint64(7)) * seed, starts)
-        tree = place // length
-        out[:, tree] = mixed(out[:, tree] + least + np.uint64(1))
+        out[:, place] = mixed(np.minimum.reduceat((values ^ seed >> np.uint64(7)) * seed, starts)) >> np.uint64(56)
     return out
 
 
-def _linked(table: pa.Table, similarity: float, trees: int) -> pa.Table:
-    """Links among the texts of a group: their number, and a text that each is chained to."""
+def _linked(table: pa.Table, similarity: float, trees: int, length: int, before: int | None) -> pa.Table:
+    """Links among the texts below a node: their number, a text that each is chained to, and the weakest.
+
+    Links that share a prefix of ``length`` in an earlier tree, or one of ``before`` in any, are counted there.
+    """
     firsts = {name: place for place, name in reversed([*enumerate(table["content"].to_pylist())])}
     table = table.take(sorted(firsts.values()))  # a repeated row of docs brings its text twice
     tree, sides = table["tree"][0].as_py(), table["side"].to_numpy()
     crossing = table["low"][0].as_py() != table["high"][0].as_py()
     names = table["content"].to_pylist()
     sets = shingle_sets([x.encode() for x in table["text"].to_pylist()])
-    labels = np.frombuffer(b"".join(table["labels"].to_pylist()), np.uint64).reshape(-1, trees)
+    labels = np.frombuffer(b"".join(table["labels"].to_pylist()), ">u8").astype(np.uint64).reshape(-1, trees)
     sizes = np.array([len(x) for x in sets])
     _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = counts[columns] > 1  # shingles of one text alone don't meet any
@@ -91,7 +99,12 @@ def _linked(table: pa.Table, similarity: float, trees: int) -> pa.Table:
         common += part @ part.T
     similar = common >= similarity * (sizes[:, None] + sizes - common) - 1e-3
     left, right = np.nonzero(np.triu(similar, 1) & ((sides[:, None] != sides) | (not crossing)))
-    new = ~(labels[left, :tree] == labels[right, :tree]).any(1)
+    differing = labels[left] ^ labels[right]
+    new = (differing[:, :tree] >> np.uint64(64 - 8 * length) != 0).all(1)
+    if before:
+        new &= (differing >> np.uint64(64 - 8 * before) != 0).all(1)
+    shared = common[left, right]
+    weakest = float((shared / (sizes[left] + sizes[right] - shared)).min(initial=1))
     links = np.bincount(np.concatenate((left[new], right[new])), minlength=len(sets))
     roots = list(range(len(sets)))
 
@@ -104,7 +117,10 @@ def _linked(table: pa.Table, similarity: float, trees: int) -> pa.Table:
         a, b = root(a), root(b)
         roots[max(a, b)] = min(a, b)
     chained = [names[root(x)] for x in range(len(sets))]
-    found = pa.table({"content": pa.array(names, pa.binary()), "links": pa.array(links, pa.int64()), "chained": pa.array(chained, pa.binary())})
+    found = pa.table({
+        "content": pa.array(names, pa.binary()), "links": pa.array(links, pa.int64()), "chained": pa.array(chained, pa.binary()),
+        "weakest": pa.array([weakest] * len(sets), pa.float64()),
+    })
     return found.filter(np.bincount(np.concatenate((left, right)), minlength=len(sets)) > 0)
 
 
@@ -131,6 +147,43 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _nodes(forest: DataFrame, length: int) -> DataFrame:
+    """Nodes at a depth of ``length`` with two texts or more: tree, prefix, size and a fingerprint (x, y) of their texts."""
+    return forest.groupBy("tree", F.substring("signature", 1, length).alias("prefix")).agg(
+        F.count("*").alias("size"), F.bit_xor(F.xxhash64("content")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "content")).alias("y")
+    ).filter("size > 1")
+
+
+def _compared(forest: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: float, trees: int, length: int, before: int | None) -> DataFrame:
+    """Links among the texts below the given nodes; see ``_linked``."""
+    # Large nodes are dealt into blocks, and each text goes to all comparisons of its block.
+    count = F.ceil(F.col("size") / BLOCK).cast("int")
+    side = F.pmod(F.xxhash64(F.lit(2), "content"), count).cast("int")
+    members = forest.withColumn("prefix", F.substring("signature", 1, length)).join(nodes, ["tree", "prefix"])
+    members = members.select("content", "tree", "prefix", side.alias("side"), F.explode(F.sequence(F.lit(0), count - 1)).alias("other"))
+    dealt = members.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other").join(texts, "content")
+    return dealt.groupBy("tree", "prefix", "low", "high").applyInArrow(
+        lambda table: _linked(table, similarity, trees, length, before), "content binary, links long, chained binary, weakest double"
+    ).checkpoint()
+
+
+def _search(forest: DataFrame, texts: DataFrame, similarity: float, recall: float, trees: int) -> DataFrame:
+    """Links (content, links, chained) below the nodes of a forest, at ever shorter prefixes until the target recall."""
+    length, before, needed = SIGNATURE + 1, None, SIGNATURE
+    known = found = None
+    while needed < length:
+        length, before = needed, length if found is not None else None
+        # Of nodes with the same texts, only the one in the first tree, and none that was compared before.
+        nodes = _nodes(forest, length).groupBy("size", "x", "y").agg(F.min(F.struct("tree", "prefix")).alias("node"))
+        nodes = (nodes if known is None else nodes.join(known.select("size", "x", "y"), ["size", "x", "y"], "left_anti")).select("size", "x", "y", "node.*").checkpoint()
+        known = nodes if known is None else known.union(nodes)
+        links = _compared(forest, nodes, texts, similarity, trees, length, before)
+        found = links if found is None else found.union(links)
+        weakest = found.agg(F.min("weakest")).first()[0]
+        needed = length if weakest is None else matched_prefix(max(weakest, similarity), recall, trees)
+    return found.drop("weakest")
+
+
 def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.999, trees: int = TREES) -> DataFrame:
     """For each row of ``docs`` (doc_id, text): doc_id, text_key, class_id, class_text and n_links.
 
@@ -141,7 +194,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
     words, null ones too, are similar to none and form classes of their own; other columns are
     left out.
     """
-    spark, length = docs.sparkSession, matched_prefix(similarity, recall, trees)
+    spark = docs.sparkSession
 
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -149,7 +202,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
             for at, end in blocks(texts):
                 sets = shingle_sets(texts[at:end])
                 full = [x for x in sets if len(x)]
-                labels = iter(prefixes(full, trees, length)) if full else iter(())
+                labels = iter(signatures(full, trees)) if full else iter(())
                 rows = [(hashlib.blake2b(x.tobytes(), digest_size=16).digest(), next(labels).tobytes()) if len(x) else (None, None) for x in sets]
                 yield batch.iloc[at:end][["doc_id", "text_key"]].assign(content=[x[0] for x in rows], labels=[x[1] for x in rows])
 
@@ -161,26 +214,20 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, recall: float = 0.99
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("sample"), F.min("labels").alias("labels")
     )
 
+    # The forest keeps what shares the shortest prefix that may be needed, in the order of its tries.
     places = F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    entries = texts.select("content", "labels", places).select("content", "tree", F.expr("substring(labels, tree * 8 + 1, 8)").alias("label"))
-    # Groups of two or more; of those with the same texts, only the one in the first tree.
-    groups = entries.groupBy("tree", "label").agg(
-        F.count("*").alias("size"), F.bit_xor(F.xxhash64("content")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "content")).alias("y")
-    )
-    groups = groups.filter("size > 1").groupBy("size", "x", "y").agg(F.min(F.struct("tree", "label")).alias("group")).select("size", "group.*")
-    # Large groups are dealt into blocks, and each text goes to all comparisons of its block.
-    count = F.ceil(F.col("size") / BLOCK).cast("int")
-    side = F.pmod(F.xxhash64(F.lit(2), "content"), count).cast("int")
-    members = entries.join(groups, ["tree", "label"]).select("content", "tree", "label", count.alias("blocks"), side.alias("side"))
-    by_text = members.groupBy("content").agg(F.collect_list(F.struct("tree", "label", "blocks", "side")).alias("groups"))
-    wanted = by_text.join(texts, "content").select("content", "labels", "groups", "sample.*")
+    entries = texts.select("content", "labels", places).select("content", "tree", F.expr(f"substring(labels, tree * {SIGNATURE} + 1, {SIGNATURE})").alias("signature"))
+    shortest = matched_prefix(similarity, recall, trees)
+    shared = entries.withColumn("prefix", F.substring("signature", 1, shortest)).join(_nodes(entries, shortest).select("tree", "prefix"), ["tree", "prefix"])
+    path = scratch_path(spark, "forest")
+    order = ["tree", "signature", "content"]  # the last one splits long runs of equal signatures
+    shared.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path)
+    forest = spark.read.parquet(path)
+    wanted = texts.join(forest.select("content").distinct(), "content").select("content", "labels", "sample.*")
     same = F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_key") == F.col("w.text_key"))
-    full = docs.alias("d").join(wanted.alias("w"), same).select("content", "labels", "text", F.explode("groups").alias("g"))
-    other = F.explode(F.sequence(F.lit(0), F.col("g.blocks") - 1))
-    dealt = full.select("content", "labels", "text", "g.*", other.alias("other")).withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
-    found = dealt.drop("blocks", "other").groupBy("tree", "label", "low", "high").applyInArrow(
-        lambda table: _linked(table, similarity, trees), "content binary, links long, chained binary"
-    ).checkpoint()
+    path = scratch_path(spark, "compared-texts")
+    docs.alias("d").join(wanted.alias("w"), same).select("content", "labels", "text").write.parquet(path)
+    found = _search(forest, spark.read.parquet(path), similarity, recall, trees)
 
     links = found.groupBy("content").agg(F.sum("links").alias("n_links"))
     roots = components(found.select(F.col("content").alias("a"), F.col("chained").alias("b")))
