@@ -89,7 +89,7 @@ def _linked(table: pa.Table, similarity: float, trees: int, length: int, before:
     shared = counts[columns] > 1  # shingles of one text alone don't meet any
     rows, columns = np.repeat(np.arange(len(sets)), sizes)[shared], np.unique(columns[shared], return_inverse=True)[1]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    width = max(1, (1 << 22) // len(sets))
+    width = min(max(1, (1 << 22) // len(sets)), int(columns.max(initial=0)) + 1)
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, width):
