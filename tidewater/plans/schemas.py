@@ -6,7 +6,7 @@ Records stay VARIANT; their paths are walked on executors
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
@@ -16,6 +16,8 @@ from tidewater.operators import schema as S
 from tidewater.plans.changes import change_messages
 from tidewater.plans.events import AGENT_STATUS, destination, record_messages
 from tidewater.plans.inserts import event_depth
+from tidewater.session import scratch_path, stored
+from tidewater.sinks import tables as TB
 from tidewater.sources import read_table
 
 TRANSCRIPTS = "chat_transcripts"
@@ -133,16 +135,32 @@ def evolve_relax_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agent_status_bootstrap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The schema of the missing agent_status table, inferred from its first rows (null-only fields out)."""
-    recs = distinct_event_records(spark, tables_dir).where(F.col("destination") == AGENT_STATUS)
-    obs = P.walk(recs.select("message_id", "record"), depth=event_depth(spark, tables_dir))
-    inferred = S.infer(obs).where(F.size("path") == 1)
-    return inferred.select(
-        F.col("path")[0].alias("name"),
-        "field_type",
-        F.lit("NULLABLE").alias("mode"),
-        (F.row_number().over(Window.orderBy(F.col("path")[0])) - 1).cast("int").alias("position"),
-    )
+    """Create the missing agent_status table from its first rows; return its columns, read from the saved schema.
+
+    The schema is inferred from the records without null-only fields, and saved before the rows
+    are loaded under it.
+    """
+    return table_columns(spark, create_agent_status(spark, tables_dir))
+
+
+def create_agent_status(spark: SparkSession, tables_dir: str) -> str:
+    """Infer and save the schema of agent_status, load its rows, and return the table's folder."""
+    table = scratch_path(spark, AGENT_STATUS)
+    recs = stored(distinct_event_records(spark, tables_dir).where(F.col("destination") == AGENT_STATUS).select("message_id", "record"), "agent-records")
+    inferred = S.infer(P.walk(recs, depth=event_depth(spark, tables_dir))).select("path", "field_type", "mode").collect()
+    fields = sorted((AGENT_STATUS, list(x["path"]), x["field_type"], x["mode"]) for x in inferred)
+    schema = TB.fields_to_struct(fields)
+    TB.save_schema(spark, table, schema, 0)
+    if fields:
+        recs.select(*TB.typed_columns(recs, schema)).write.mode("append").parquet(table)  # beside the schema
+    return table
+
+
+def table_columns(spark: SparkSession, table: str) -> DataFrame:
+    """The top-level columns of a table's newest saved schema, in order: name, field_type, mode, position."""
+    fields = [x for x in TB.struct_to_fields(AGENT_STATUS, TB.read_schema(spark, table)) if len(x[1]) == 1]
+    rows = [(path[0], kind, "NULLABLE", place) for place, (_, path, kind, _) in enumerate(fields)]
+    return spark.createDataFrame(rows, "name string, field_type string, mode string, position int")
 
 
 def _string_classes(obs: DataFrame, source: str) -> DataFrame:
