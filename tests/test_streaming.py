@@ -192,3 +192,24 @@ def test_late_row_rewrites_one_window(spark, scratch):
     report = {r.window[18:21]: (r.load, r.added, r.replaced, r.quarantined) for r in compact.window_index(spark, scratch).collect()}
     assert report == {":01": (1, 0, 1, 2), ":02": (0, 1, 0, 1)}
     assert spark.read.parquet(f"{scratch}/survivors/load=1").count() == 1
+
+
+@pytest.mark.parametrize("mode, strict", [("auto", False), ("deep", False), ("deep", True)])
+def test_load_walks_the_records_twice_at_most(spark, scratch, monkeypatch, mode, strict):
+    # Made-up records of six values with the stamp; W does not fit one type, so that a second look is needed.
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def counted(path):
+        read.add(1)
+        return path
+
+    walk = compact.P.walk
+    monkeypatch.setattr(compact.P, "walk", lambda *a, **k: walk(*a, **k).withColumn("path", counted.asNondeterministic()("path")))
+    at = datetime(2024, 1, 1)
+    records = [{"Id": str(n), "W": "late" if n == 7 else n, "Info": {"a": n, "b": None}} for n in range(50)]
+    rows = [(1, at, at, bytearray(json.dumps(records).encode()))]
+    job = compact.CompactAndLoad(scratch, infer=mode, strict=strict, starting_fields=[("chat_transcripts", ["W"], "INTEGER", "NULLABLE")])
+    job(spark.createDataFrame(rows, "message_id long, publish_time timestamp, received_at timestamp, data binary"), 0)
+    assert compact.read_survivors(spark, scratch).count() == 50
+    assert 50 * 6 <= read.value <= 2 * 50 * 6
