@@ -213,3 +213,14 @@ def test_load_walks_the_records_twice_at_most(spark, scratch, monkeypatch, mode,
     job(spark.createDataFrame(rows, "message_id long, publish_time timestamp, received_at timestamp, data binary"), 0)
     assert compact.read_survivors(spark, scratch).count() == 50
     assert 50 * 6 <= read.value <= 2 * 50 * 6
+
+
+def test_days_get_few_files(spark, scratch):
+    # Made-up records, forty on each of five days.
+    days = [datetime(2024, 1, day) for day in range(1, 6)]
+    rows = [(day.day, day, day, bytearray(json.dumps([{"Id": str(n)} for n in range(40)]).encode())) for day in days]
+    job = compact.CompactAndLoad(scratch)
+    job(spark.createDataFrame(rows, "message_id long, publish_time timestamp, received_at timestamp, data binary"), 0)
+    for folder in ("survivors", "chat_transcripts"):
+        files = spark.read.parquet(f"{scratch}/{folder}/load=0").select(F.input_file_name()).distinct().count()
+        assert files == len(days)
