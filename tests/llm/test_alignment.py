@@ -1,6 +1,7 @@
 """Token alignment against overlaps found byte by byte with the libraries' own encodings."""
 
 import hashlib
+import sys
 import tempfile
 from collections import Counter
 
@@ -60,6 +61,43 @@ def test_alignment_equals_overlaps_of_bytes(table, monkeypatch, block_pairs):
     assert sorted(found, key=str) == sorted(expected(ROWS), key=str)
 
 
+def test_texts_aligned_together_equal_each_alone():
+    both = alignment._Pair(vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+    texts = [None, *(x[1] for x in ROWS), ""]
+    together = list(zip(*both.align(texts), strict=True))
+    assert together == [next(zip(*both.align([x]), strict=True)) for x in texts]
+
+
+def test_parts_hold_every_text_once(monkeypatch):
+    monkeypatch.setattr(alignment, "ALIGNED_CHARS", 5)
+    texts = ["abc", None, "de", "f", "long text", "", "g"]
+    assert [texts[x] for x in alignment._parts(texts)] == [["abc", None, "de"], ["f"], ["long text"], ["", "g"]]
+    assert list(alignment._parts([])) == []
+
+
+def test_python_takes_no_more_steps_for_longer_texts():
+    both = alignment._Pair(vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+    def steps(text):
+        lines = []
+
+        def trace(frame, event, _):
+            if frame.f_code.co_filename == alignment.__file__:
+                lines.append(frame.f_lineno)
+                return trace
+
+        before = sys.gettrace()
+        sys.settrace(trace)
+        try:
+            both.align([text])
+        finally:
+            sys.settrace(before)
+        return len(lines)
+
+    text = "Überraschung unbelievable   cat,\n\nsat "  # made up
+    assert 0 < steps(text * 50) == steps(text)
+
+
 def test_runs_are_as_long_as_the_ends_agree():
     draw = np.random.default_rng(1)
     for _ in range(300):

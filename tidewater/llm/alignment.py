@@ -1,10 +1,9 @@
 """Alignment of two tokenizers: which tokens of one cover which tokens of the other.
 
 Both encode the same bytes, so a text's tokens are compared by the offsets where they end.
-Where both end, a group closes. Long stretches hold one token of each in every group, with a
-constant shift between their numbers. Such a stretch is jumped by comparing both lists of ends
-at that shift, over twice the length each time; where they part, the group is resolved token
-by token, which gives the next shift.
+Between two neighbouring ends lies a stretch of one token of each, which links them. Where both
+end, a group closes. Many texts are aligned at once, one after the other: each text ends a token
+of both, so no group reaches into the next.
 
 Tokens that share bytes are linked. The count of a pair of tokens is the number of documents
 that link it; ``link_scores`` tells how common a document's links are in the whole corpus.
@@ -13,8 +12,8 @@ that link it; ``link_scores`` tells how common a document's links are in the who
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
+from functools import cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.batches import in_small_batches
 from tidewater.llm.hashing import running
-from tidewater.llm.tokens import CACHED_PIECES, byte_letters, encoder
+from tidewater.llm.tokens import byte_letters, encoder
 from tidewater.session import scratch_path
 
 #: Pairs whose counts are sent to the executors in one pass; they take 17 MB.
@@ -32,23 +31,12 @@ BLOCK_PAIRS = 1 << 20
 #: Links that a task counts before it passes their counts on.
 HELD_LINKS = 1 << 22
 
-#: Rows that leave a task at once.
-ROWS = 512
+#: Characters of the texts aligned at once, so that their arrays stay small; a longer text goes alone.
+ALIGNED_CHARS = 1 << 18
 
 ALIGNED_TYPE = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary"
 
 
-class GroupTexts(dict):
-    """The texts of groups: by its link for one token each, else by both tuples of ids."""
-
-    def __missing__(self, group: int | tuple[tuple[int, ...], tuple[int, ...]]) -> str:
-        if len(self) >= CACHED_PIECES:
-            self.clear()
-        first, second = ((group,), (group & 0xFFFF,)) if isinstance(group, int) else group
-        text = self[group] = ",".join([str(x >> 16) for x in first]) + "|" + ",".join(map(str, second))
-        return text
-
-
 def shared_run(ends_a: list[int], ends_b: list[int], at_a: int, at_b: int) -> int:
     """How many ends from these places on are equal. The lists close with a value that the other doesn't hold."""
     length, step = 0, 1
@@ -61,40 +49,40 @@ def shared_run(ends_a: list[int], ends_b: list[int], at_a: int, at_b: int) -> in
     return length
 
 
-def align(ids_a: list[int], ids_b: list[int], ends_a: list[int], ends_b: list[int], texts: GroupTexts) -> tuple[list[str], list[int]]:
-    """Groups as text, and links as ``a << 16 | b``, of two encodings that end at the same byte.
+def align(ids_a: np.ndarray, ids_b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Links as ``a << 16 | b``, in order, of two encodings that end at the same byte; each token has a byte at least.
+
+    Also, for each group, how many links and tokens of each encoding there are up to its end.
+    """
+    ended = np.zeros(ends_a[-1] + 1 if len(ends_a) else 0, np.uint8)
+    ended[ends_a] = 1
+    ended[ends_b] += 2
+    ended = ended[ended > 0]
+    in_a, in_b = ended & 1, ended >> 1
+    done_a, done_b = np.cumsum(in_a, dtype=np.int64), np.cumsum(in_b, dtype=np.int64)
+    links = ids_a[done_a - in_a].astype("<u4") << 16 | ids_b[done_b - in_b]
+    closing = np.flatnonzero(ended == 3)
+    return links, closing + 1, done_a[closing], done_b[closing]
+
+
+def group_letters(ids_a: np.ndarray, ids_b: np.ndarray, upto_a: np.ndarray, upto_b: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """The text ``;a1,a2|b1;a3|b2,b3`` of groups that end at these numbers of tokens, in eight bytes a token with zeros between.
 
-    ``ids_a`` are shifted left by 16 bits; each token has a byte at least.
+    ``numbers`` holds the digits of each id behind a zero byte, where its separator goes.
     """
-    groups, links = [], []
-    ends_a, ends_b = [*ends_a, -1], [*ends_b, -2]
-    at_a = at_b = 0
-    while at_a < len(ids_a):
-        end_a, end_b = ends_a[at_a], ends_b[at_b]
-        if end_a == end_b:
-            length = shared_run(ends_a, ends_b, at_a, at_b)
-            pairs = list(map(or_, ids_a[at_a : at_a + length], ids_b[at_b : at_b + length]))
-            links += pairs
-            groups += map(texts.__getitem__, pairs)
-            at_a, at_b = at_a + length, at_b + length
-            continue
-        first_a, first_b = at_a, at_b
-        links.append(ids_a[at_a] | ids_b[at_b])
-        while end_a != end_b:  # the token that ends first is done; the other goes on
-            if end_a < end_b:
-                at_a += 1
-                end_a = ends_a[at_a]
-            else:
-                at_b += 1
-                end_b = ends_b[at_b]
-            links.append(ids_a[at_a] | ids_b[at_b])
-        at_a, at_b = at_a + 1, at_b + 1
-        groups.append(texts[tuple(ids_a[first_a:at_a]), tuple(ids_b[first_b:at_b])])
-    return groups, links
+    sizes_a, sizes_b = np.diff(upto_a, prepend=0), np.diff(upto_b, prepend=0)
+    letters = np.empty(len(ids_a) + len(ids_b), "<u8")
+    letters[np.arange(len(ids_a)) + np.repeat(upto_b - sizes_b, sizes_a)] = numbers[ids_a]
+    letters[np.arange(len(ids_b)) + np.repeat(upto_a, sizes_b)] = numbers[ids_b]
+    separators = letters.view(np.uint8)[::8]
+    separators[:] = ord(",")
+    separators[upto_a - sizes_a + upto_b - sizes_b] = ord(";")
+    separators[upto_a + upto_b - sizes_b] = ord("|")
+    return letters
 
 
 class _Pair:
-    """Both tokenizers of a task, with the bytes of their tokens."""
+    """Both tokenizers of a worker, with the bytes of their tokens."""
 
     def __init__(self, byte_level: str, pieces: str):
         import sentencepiece
@@ -103,25 +91,61 @@ class _Pair:
         self.second = sentencepiece.SentencePieceProcessor(model_file=pieces)
         values = {letter: byte for byte, letter in byte_letters().items()}
         names = [self.first.tokenizer.id_to_token(x) for x in range(self.first.tokenizer.get_vocab_size())]
-        self.bytes_a = [bytes(values[x] for x in name) if set(name) <= set(values) else name.encode() for name in names]
+        self.bytes_a = [bytes(values[x] for x in name) if values.keys() >= set(name) else name.encode() for name in names]
         model = self.second
         self.bytes_b = [
             bytes([int(name[3:5], 16)]) if model.is_byte(x) else name.replace("▁", " ").encode()
             for x, name in enumerate(map(model.id_to_piece, range(model.get_piece_size())))
         ]
         self.sizes_a, self.sizes_b = (np.array([len(x) for x in y]) for y in (self.bytes_a, self.bytes_b))
-        self.texts = GroupTexts()
+        self.numbers = np.array([b"\0%d" % x for x in range(1 << 16)], "S8").view("<u8")
 
-    def align(self, text: str | None) -> tuple[int, int, list[str], list[int]]:
-        """Numbers of tokens, groups and links; nothing where the two don't spell the text alike."""
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's ids in both vocabularies; none where the two don't spell the text alike."""
         if text:
             ids_a = np.frombuffer(self.first.encode(" " + text), "<u2")
             ids_b = self.second.encode(text)
-            whole, list_a = (" " + text).encode(), ids_a.tolist()
-            if b"".join(map(self.bytes_a.__getitem__, list_a)) == whole == b"".join(map(self.bytes_b.__getitem__, ids_b)):
-                ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]).tolist(), np.cumsum(self.sizes_b[ids_b]).tolist()
-                return len(list_a), len(ids_b), *align((ids_a.astype(np.int64) << 16).tolist(), ids_b, ends_a, ends_b, self.texts)
-        return 0, 0, [], []
+            whole = (" " + text).encode()
+            if b"".join(map(self.bytes_a.__getitem__, ids_a.tolist())) == whole == b"".join(map(self.bytes_b.__getitem__, ids_b)):
+                return ids_a, np.array(ids_b, "<u2")
+        return np.zeros(0, "<u2"), np.zeros(0, "<u2")
+
+    def align(self, texts: list[str | None]) -> list[np.ndarray | list[bytes]]:
+        """For each text its numbers of tokens, groups and links, the groups as text, the different links and how often each occurs."""
+        encoded = [self.encode(x) for x in texts]
+        ids_a, ids_b = (np.concatenate(x) for x in zip(*encoded, strict=True))
+        from_a, from_b = (running(np.array([len(x) for x in y], np.int64)) for y in zip(*encoded, strict=True))
+        links, upto, upto_a, upto_b = align(ids_a, ids_b, np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b]))
+        from_group = np.searchsorted(upto_a, from_a, "right")
+        n_links = np.diff(np.append(0, upto)[from_group])
+
+        letters = group_letters(ids_a, ids_b, upto_a, upto_b, self.numbers)
+        groups = [letters[x:y].tobytes().translate(None, b"\0")[1:] for x, y in pairwise((from_a + from_b).tolist())]
+
+        rows = np.arange(len(texts) + 1, dtype="<u8") << 32
+        pairs, times = np.unique(np.repeat(rows[:-1], n_links) | links, return_counts=True)
+        bounds = list(pairwise(np.searchsorted(pairs, rows).tolist()))
+        binaries = [[x[start:end].tobytes() for start, end in bounds] for x in (pairs.astype("<u4"), times.astype("<u4"))]
+        return [np.diff(from_a), np.diff(from_b), np.diff(from_group), n_links, groups, *binaries]
+
+
+@cache
+def _pair(byte_level: str, pieces: str) -> _Pair:
+    """The worker's tokenizers, kept from task to task."""
+    return _Pair(byte_level, pieces)
+
+
+def _parts(texts: list[str | None]) -> Iterator[slice]:
+    """Neighbouring texts of about ``ALIGNED_CHARS`` together."""
+    start = size = 0
+    for at, text in enumerate(texts):
+        length = len(text or "")
+        if at > start and size + length > ALIGNED_CHARS:
+            yield slice(start, at)
+            start, size = at, 0
+        size += length
+    if texts:
+        yield slice(start, len(texts))
 
 
 def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -136,16 +160,12 @@ def aligned(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = _Pair(byte_level, pieces)
+        both = _pair(byte_level, pieces)
+        names, kinds = [x.split()[0] for x in ALIGNED_TYPE.split(", ")], [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.binary()]
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                rows = []
-                for doc_id, text in zip(*(x.to_pylist() for x in batch.slice(start, ROWS).columns), strict=True):
-                    n_a, n_b, groups, links = both.align(text)
-                    pairs, times = np.unique(np.array(links, "<u4"), return_counts=True)
-                    rows.append((doc_id, n_a, n_b, len(groups), len(links), ";".join(groups), pairs.tobytes(), times.astype("<u4").tobytes()))
-                kinds = [pa.int64()] * 5 + [pa.string(), pa.binary(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(x, y) for x, y in zip(zip(*rows, strict=True), kinds, strict=True)], [x.split()[0] for x in ALIGNED_TYPE.split(", ")])
+            doc_ids, texts = batch["doc_id"], batch["text"].to_pylist()
+            for part in _parts(texts):
+                yield pa.RecordBatch.from_arrays([doc_ids[part], *map(pa.array, both.align(texts[part]), kinds)], names)
 
     return in_small_batches(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")).mapInArrow(found, ALIGNED_TYPE)
 
