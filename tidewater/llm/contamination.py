@@ -144,12 +144,13 @@ def _blocks(benchmark: DataFrame, block_words: int) -> Iterator[list[tuple[str,
     yield block
 
 
-def overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",), block_words: int = BLOCK_WORDS) -> DataFrame:
+def overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("doc_id",), block_words: int = BLOCK_WORDS, clean: bool = False) -> DataFrame:
     """For each row of ``docs``: its ``keep`` columns, n_words, the hit spans and the items found.
 
     Items are read in blocks of ``block_words`` words. Each block is broadcast, and takes one
     pass over the documents; passes after the first start from a checkpoint. A kept column
-    with the name of a result gives way to the result.
+    with the name of a result gives way to the result. With ``clean``, a kept ``text`` loses its
+    hit spans in the last pass, so a task needs one Python worker for both.
 
     Null and empty texts have no words and no hits, and null or empty items never occur;
     repeated rows are searched once each; an empty benchmark hits nothing.
@@ -165,8 +166,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("do
         items = spark.sparkContext.broadcast(block)
         names = docs.columns if following is not None else [*keep, *RESULTS]
         names = list(dict.fromkeys([*names, *RESULTS]))
+        cleaned = clean and following is None
 
-        def searched(batches: Iterator[pa.RecordBatch], items=items, names=names) -> Iterator[pa.RecordBatch]:
+        def searched(batches: Iterator[pa.RecordBatch], items=items, names=names, cleaned=cleaned) -> Iterator[pa.RecordBatch]:
             automaton = SuffixAutomaton(items.value)
             for batch in batches:
                 columns = dict(zip(batch.schema.names, batch.columns, strict=True))
@@ -182,6 +184,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, keep: tuple[str, ...] = ("do
                 columns["n_words"] = pa.array(counts, pa.int64())
                 columns["spans"] = pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
                 columns["items"] = pa.array(found, pa.list_(pa.string()))
+                if cleaned and any(spans):
+                    texts = [cut(x, [(s["first"], s["last"]) for s in hit]) if hit else x for x, hit in zip(columns["text"].to_pylist(), spans, strict=True)]
+                    columns["text"] = pa.array(texts, columns["text"].type)
                 yield pa.RecordBatch.from_arrays([columns[x] for x in names], names)
 
         kinds = {x.name: x.dataType.simpleString() for x in docs.schema} | RESULTS
@@ -207,17 +212,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, coverage: int = COVERAG
     hit spans are cut and all other text stays as it was. Columns remain as they were.
     """
 
-    def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            spans, place = batch["__spans"].to_pylist(), batch.schema.names.index("text")
-            if any(spans):
-                texts = [cut(x, [(s["first"], s["last"]) for s in found]) if found else x for x, found in zip(batch["text"].to_pylist(), spans, strict=True)]
-                batch = batch.set_column(place, "text", pa.array(texts, batch["text"].type))
-            yield batch.drop_columns(["__spans"])
-
     columns = docs.columns
     clashes = {x: f"__kept_{x}" for x in columns if x.lower() in RESULTS}
-    found = overlaps(docs.withColumnsRenamed(clashes), benchmark, tuple(clashes.get(x, x) for x in columns))
-    clean = found.filter(~contaminated(coverage))
-    clean = clean.select(*(F.col(clashes.get(x, x)).alias(x) for x in columns), F.col("spans").alias("__spans"))
-    return clean.mapInArrow(cleaned, docs.schema)
+    found = overlaps(docs.withColumnsRenamed(clashes), benchmark, tuple(clashes.get(x, x) for x in columns), clean=True)
+    return found.filter(~contaminated(coverage)).select(*(F.col(clashes.get(x, x)).alias(x) for x in columns))

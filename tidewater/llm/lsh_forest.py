@@ -50,7 +50,14 @@ def matched_prefix(similarity: float, recall: float, trees: int = TREES, longest
 
 
 def shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
-    """Sorted hashes of each text's different shingles. A text of under five words has one, of all."""
+    """Sorted hashes of each text's different shingles. A text of under five words has one, of all.
+
+    Hashing takes many times a text's bytes of memory, so long lists are hashed in parts.
+    """
+    return [x for at, end in blocks(texts) for x in _shingle_sets(texts[at:end])]
+
+
+def _shingle_sets(texts: list[bytes]) -> list[np.ndarray]:
     block = HashedTexts(texts)
     counts = np.bincount(block.owner, minlength=len(texts))
     at, found = block.ngrams(SHINGLE)

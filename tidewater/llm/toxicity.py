@@ -34,6 +34,9 @@ STEM = 5
 #: Labelled documents to learn from at most, drawn by a hash of their id.
 SAMPLE = 12_000
 
+#: Words of the sample that a training pass gathers at once.
+GATHERED = 1 << 19
+
 #: Cached words of a Python worker.
 CACHED_WORDS = 300_000
 
@@ -93,24 +96,47 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, passes: int =
     if not len(rows):
         return weights
     rows = rows.sort_values(["toxic", "buckets"])  # the same sums in any order of the tasks
-    toxic = rows["toxic"].to_numpy() > 0
     sizes = [np.frombuffer(x, "<u4") for x in rows["sizes"]]
-    used, features = np.unique(np.frombuffer(b"".join(rows["buckets"]), "<u4"), return_inverse=True)
-    sentence_of = np.repeat(np.arange(sum(map(len, sizes))), np.concatenate(sizes))
+    return _trained(rows["toxic"].to_numpy() > 0, sizes, b"".join(rows.pop("buckets")), weights, passes, rate, decay)
+
+
+def _trained(toxic: np.ndarray, sizes: list[np.ndarray], buckets: bytes, weights: np.ndarray, passes: int, rate: float, decay: float) -> np.ndarray:
+    """The weights after training on documents with sentences of the given sizes.
+
+    Only the buckets themselves are held for all words; what a pass computes for each word is
+    gathered for a run of sentences at a time.
+    """
+    found = np.frombuffer(buckets, "<u4")
+    known = np.zeros(BUCKETS, bool)
+    known[found] = True
+    used, places = np.flatnonzero(known), np.cumsum(known) - 1
+    lengths = np.concatenate(sizes).astype(np.int64)
+    ends = np.cumsum(lengths)
     starts = np.concatenate(([0], np.cumsum([len(x) for x in sizes])))[:-1]
     doc_of = np.repeat(np.arange(len(sizes)), [len(x) for x in sizes])
+    cuts = np.unique(np.concatenate(([0], np.searchsorted(ends, np.arange(GATHERED, ends[-1], GATHERED)), [len(ends)])))
+
+    def runs() -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Runs of sentences, with the number and the sentence of each word in them."""
+        for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+            words = found[ends[first] - lengths[first] : ends[last - 1]]
+            yield slice(first, last), places[words], np.repeat(np.arange(last - first), lengths[first:last])
 
     values = np.append(np.zeros(len(used)), weights[-1])
     first, second = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, passes + 1):
-        margin = np.bincount(sentence_of, values[features], len(doc_of)) + values[-1]
+        margin = np.concatenate([np.bincount(owner, values[features], run.stop - run.start) for run, features, owner in runs()]) + values[-1]
         log_rest = np.add.reduceat(-np.logaddexp(0, margin), starts)  # log of the chance that no sentence is toxic
         score = np.clip(_noisy_or(log_rest), 1e-9, 1)
         pull = np.where(toxic, (1 - score) / score, -1.0)[doc_of] / (1 + np.exp(-margin))
-        slope = -np.append(np.bincount(features, pull[sentence_of], len(used)), pull.sum()) / len(toxic)
+        pulls = np.zeros(len(used))
+        for run, features, owner in runs():
+            np.add.at(pulls, features, pull[run][owner])  # in the order of the words, however they are parted
+        slope = -np.append(pulls, pull.sum()) / len(toxic)
         slope[:-1] += decay * np.sign(values[:-1])
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         values -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.99**step)) + 1e-6)
+    weights = weights.copy()
     weights[used], weights[-1] = values[:-1], values[-1]
     return weights
 
